@@ -59,3 +59,30 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs with Arrow-batched Python steps pickle functions by module reference;
+    when the package is not installed on the workers, a zip of it is added with
+    ``addPyFile`` (the same mechanism as ``--py-files``).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    import panelrank
+
+    pkg_dir = os.path.dirname(os.path.abspath(panelrank.__file__))
+    root = work_root(spark)
+    local = root.replace("file:", "", 1) if root.startswith("file:") or "://" not in root else None
+    base = f"{local}/pkg-{uuid.uuid4().hex[:8]}" if local else tempfile.mkdtemp(prefix="panelrank-pkg-")
+    os.makedirs(base, exist_ok=True)
+    archive = shutil.make_archive(f"{base}/panelrank", "zip", os.path.dirname(pkg_dir), "panelrank")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
