@@ -64,7 +64,8 @@ def spark_rows(sdf) -> pd.DataFrame:
 
 def compare(sdf, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, str]:
     s = spark_rows(sdf)
-    d = con.sql(sql).df()
+    rel = con.sql(sql)
+    d = pd.DataFrame(rel.fetchall(), columns=rel.columns)
     if list(s.columns) != list(d.columns):
         return False, f"columns differ: {list(s.columns)} vs {list(d.columns)}"
     if len(s) != len(d):
