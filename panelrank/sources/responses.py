@@ -134,7 +134,7 @@ def choose_day_responses(candidates: DataFrame) -> DataFrame:
     )
 
 
-def bars_of_responses(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+def bars_of_responses(responses: DataFrame, chosen: DataFrame, keep_id: bool = False) -> DataFrame:
     """Flatten the chosen responses; a repeated openTime keeps its last element."""
     ids = chosen.select("response_id")
     flat = collect_bars(responses.join(ids, "response_id", "left_semi"))
@@ -144,11 +144,12 @@ def bars_of_responses(responses: DataFrame, chosen: DataFrame) -> DataFrame:
              F.first("interval").alias("interval"), F.first("symbol").alias("symbol"),
              F.first("trade_date").alias("trade_date"), F.first("fetched_at").alias("fetched_at"))
     )
-    return last.select(
+    out = last.select(
         "interval", "symbol", "trade_date", "open_time",
         *[F.col(f"_e.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
-        "fetched_at",
+        "fetched_at", "response_id",
     )
+    return out if keep_id else out.drop("response_id")
 
 
 def backfill_bars(responses: DataFrame, first_date=None, last_date=None) -> DataFrame:
