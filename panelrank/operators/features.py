@@ -168,43 +168,46 @@ def time_split(panel: DataFrame, bounds: dict[str, tuple] | None = None,
     )
 
 
-def kth_distinct_time(panel: DataFrame, k: int):
-    """The k-th smallest distinct open_time (1-based), found without a global sort.
+def split_bounds_from_days(per_day: list, num: int = 4, den: int = 5):
+    """Locate the cut of the default split from per-day time statistics.
 
-    Distinct times are counted per UTC day (a small table), running counts pick
-    the day holding rank k, and only that day's times are ranked.
+    ``per_day`` holds (day, n distinct times, first time) rows in day order.
+    Returns (n, k, day holding the k-th time, rank within that day, first time
+    after that day or None).
     """
-    times = panel.select("open_time").distinct().withColumn("_d", B.utc_date_of_ts(F.col("open_time")))
-    per_day = times.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"))
-    upto = per_day.withColumn(
-        "_cum", F.sum("_n").over(Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    row = upto.where((F.col("_cum") >= k) & (F.col("_cum") - F.col("_n") < k)).first()
-    if row is None:
-        return None
-    rank_in_day = k - (row["_cum"] - row["_n"])
-    day_times = times.where(F.col("_d") == F.lit(row["_d"])).select("open_time")
-    pick = (
-        day_times.withColumn("_r", F.row_number().over(Window.orderBy("open_time")))
-        .where(F.col("_r") == rank_in_day).first()
-    )
-    return pick["open_time"]
+    n = sum(r[1] for r in per_day)
+    k = max(1, (num * n + den - 1) // den)
+    before = 0
+    for i, (day, cnt, _first) in enumerate(per_day):
+        if before + cnt >= k:
+            nxt = per_day[i + 1][2] if i + 1 < len(per_day) else None
+            return n, k, day, k - before, nxt
+        before += cnt
+    return n, k, None, None, None
 
 
 def default_split_bounds(panel: DataFrame, num: int = 4, den: int = 5) -> dict[str, tuple]:
-    """'train': first time to the time at ceil(num/den * n); 'valid': the rest."""
-    stats = panel.agg(F.count_distinct("open_time").alias("n"), F.min("open_time").alias("lo"),
-                      F.max("open_time").alias("hi")).first()
-    n = stats["n"]
-    if not n:
+    """'train': first time to the time at ceil(num/den * n) of the n distinct
+    times; 'valid': the rest.
+
+    Two small jobs and no global sort: distinct times are counted per UTC day
+    (one row per day reaches the driver), then only the day holding the cut is
+    ranked.
+    """
+    times = panel.select("open_time").distinct().withColumn("_d", B.utc_date_of_ts(F.col("open_time")))
+    stats = [(r["_d"], r["_n"], r["_first"], r["_last"]) for r in
+               times.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"), F.min("open_time").alias("_first"),
+                                       F.max("open_time").alias("_last")).orderBy("_d").collect()]
+    if not stats:
         epoch = "1970-01-01 00:00:00"
         return {"train": (epoch, epoch), "valid": (epoch, epoch)}
-    k = max(1, (num * n + den - 1) // den)
-    cut = kth_distinct_time(panel, k)
-    bounds = {"train": (stats["lo"], cut)}
-    if k < n:
-        nxt = kth_distinct_time(panel, k + 1)
-        bounds["valid"] = (nxt, stats["hi"])
-    else:
-        bounds["valid"] = (stats["hi"], stats["lo"])  # empty range
-    return bounds
+    lo, hi = stats[0][2], stats[-1][3]
+    n, k, day, rank, next_day_first = split_bounds_from_days([s[:3] for s in stats], num, den)
+    picks = (
+        times.where(F.col("_d") == F.lit(day))
+        .withColumn("_r", F.row_number().over(Window.orderBy("open_time")))
+        .where(F.col("_r").isin(rank, rank + 1)).orderBy("_r").collect()
+    )
+    cut = picks[0]["open_time"]
+    after = picks[1]["open_time"] if len(picks) > 1 else next_day_first
+    return {"train": (lo, cut), "valid": (after, hi) if after is not None else (cut, lo)}

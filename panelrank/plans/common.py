@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelrank.operators import features as FE
 from panelrank.operators import signals as SG
 from panelrank.sources import klines as K
+from panelrank.session import work_root
 from panelrank.sources.tables import read_table
 
 
@@ -29,6 +30,18 @@ def bar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.load_bar_panel(kline_rows(spark, data_dir))
 
 
+def materialized_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar panel written once to the shared checkpoint folder.
+
+    Jobs that read the panel several times (scalar parameters such as N and
+    split bounds, then the main plan) read this copy instead of re-parsing and
+    re-deduplicating the landed rows each time.  The checkpoint keeps the
+    panel's hash partitioning by (interval, symbol, trade_date).
+    """
+    work_root(spark)
+    return bar_panel(spark, data_dir).checkpoint(eager=True)
+
+
 def distinct_symbols(panel: DataFrame) -> int:
     """Universe size N: distinct symbols of a panel (one scalar to the driver)."""
     return panel.agg(F.count_distinct("symbol").alias("n")).first()["n"]
@@ -47,8 +60,7 @@ class RankedSplits:
 
 
 def ranked_splits(panel: DataFrame, bounds: dict | None = None, n: int | None = None) -> RankedSplits:
-    """Split the panel, compute features per split, score with the reversal score
-    and rank per (split, interval, open_time)."""
+    """``panel`` should be materialized: N and the split bounds read it first."""
     if n is None:
         n = distinct_symbols(panel)
     split = FE.time_split(panel, bounds)

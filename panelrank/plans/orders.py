@@ -39,7 +39,7 @@ def live_signals(panel: DataFrame, n: int, long_theta: float = SG.LONG_THETA,
 
 def live_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols to go long and to sell at the newest bar of the file panel."""
-    panel = C.bar_panel(spark, data_dir)
+    panel = C.materialized_panel(spark, data_dir)
     return live_signals(panel, C.distinct_symbols(panel))
 
 
@@ -49,7 +49,7 @@ class CycleInputs:
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
         self.responses = C.api_responses(spark, data_dir)
         self.as_of = as_of if as_of is not None else C.newest_ticker_time(self.responses)
-        self.panel = C.bar_panel(spark, data_dir)
+        self.panel = C.materialized_panel(spark, data_dir)
         self.n = C.distinct_symbols(self.panel)
         self.signals = live_signals(self.panel, self.n)
         self.held = OR.held_assets(RS.decode_balances(self.responses, self.as_of))

@@ -33,7 +33,7 @@ class Trained:
 def split_features(spark: SparkSession, data_dir: str, bounds=None):
     """Feature panels of the 'train' and 'valid' splits, with symbol codes fitted on
     the training split (unseen symbols take the next code)."""
-    panel = C.bar_panel(spark, data_dir)
+    panel = C.materialized_panel(spark, data_dir)
     split = FE.time_split(panel, bounds)
     train_panel = split.where(F.col("split") == "train")
     codes_df = FE.encode_symbols(train_panel)
@@ -144,9 +144,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) ->
 def holdout_evaluation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Train on the first 80% of timestamps, score the rest, and report the held-out
     long-short curve and NDCG@5."""
-    panel = C.bar_panel(spark, data_dir)
-    n = C.distinct_symbols(panel)
     t = train_model(spark, data_dir, rounds)
+    n = C.distinct_symbols(t.train.select("symbol").unionByName(t.valid.select("symbol")))
     scored = t.model.transform(t.valid).withColumn("split", F.lit("test"))
     ranked = SG.predict_rank(scored, by=["split"])
     curve = EV.long_short_spread(EV.cumulative_return(EV.leg_returns(ranked, n, 0.5, 0.5)))
