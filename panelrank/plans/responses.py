@@ -103,6 +103,18 @@ def unfilled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.unfilled_days(C.api_responses(spark, data_dir))
 
 
+UNFILLED_DAYS_SQL = f"""WITH {USABLE},
+requested AS (SELECT DISTINCT interval, symbol, trade_date FROM api_responses WHERE kind = 'klines'),
+filled AS (
+  SELECT DISTINCT interval, symbol, trade_date FROM usable
+  WHERE kind = 'klines' AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+    AND json_array_length(json_extract(body, '$.data')) > 0
+)
+SELECT r.interval, r.symbol, r.trade_date FROM requested r
+WHERE NOT EXISTS (SELECT 1 FROM filled f WHERE f.interval IS NOT DISTINCT FROM r.interval
+                  AND f.symbol IS NOT DISTINCT FROM r.symbol AND f.trade_date IS NOT DISTINCT FROM r.trade_date)"""
+
+
 def write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backfilled bars, rewrite the newest day, and read the table back.
 

@@ -171,7 +171,9 @@ def unfilled_days(responses: DataFrame, first_date=None, last_date=None) -> Data
     if last_date is not None:
         requested = requested.where(F.col("trade_date") <= F.lit(last_date).cast("date"))
     filled = day_candidates(responses).select("interval", "symbol", "trade_date").distinct()
-    return requested.join(filled, ["interval", "symbol", "trade_date"], "left_anti")
+    keys = ["interval", "symbol", "trade_date"]
+    cond = [requested[k].eqNullSafe(filled[k]) for k in keys]
+    return requested.join(filled, cond, "left_anti")
 
 
 # --- universe, tickers, rules, balances ----------------------------------------------------
