@@ -141,21 +141,22 @@ def trade_date_of(ts: dt.datetime) -> dt.date:
 def refresh_bars(spark: SparkSession, data_dir: str, as_of=None, store_path: str | None = None) -> DataFrame:
     """Live refresh at ``as_of``: upsert yesterday's and today's bars into the store.
 
-    The store starts from the responses fetched before yesterday's trading day
-    began; the two days are then replaced by their newest usable response fetched
-    at or before ``as_of``.  Rerunning with the same ``as_of`` changes nothing.
+    Without an existing store, it is first built from every other day (days
+    before yesterday, and responses without a usable trade date).
+    Yesterday and today are then replaced by their newest usable response fetched
+    at or before ``as_of``; a day whose newest response is empty or unusable keeps
+    its rows, and rerunning with the same ``as_of`` changes nothing.
     """
     responses = C.api_responses(spark, data_dir)
     if as_of is None:
         as_of = responses.where(F.col("kind") == "klines").agg(F.max("fetched_at").alias("t")).first()["t"]
     today = trade_date_of(as_of)
     yesterday = today - dt.timedelta(days=1)
-    day_start = dt.datetime.combine(yesterday - dt.timedelta(days=1), dt.time(21, 0))
+    live = responses.where(F.col("fetched_at") <= F.lit(as_of))
     path = store_path or f"{new_work_dir(spark, 'bars')}/bars"
     if store_path is None:
-        earlier = responses.where(F.col("fetched_at") < F.lit(day_start))
-        BS.upsert_responses(spark, path, earlier)
-    live = responses.where(F.col("fetched_at") <= F.lit(as_of))
+        in_window = F.col("trade_date").between(F.lit(yesterday), F.lit(today))
+        BS.upsert_responses(spark, path, live.where(~F.coalesce(in_window, F.lit(False))))
     BS.upsert_responses(spark, path, live, yesterday, today)
     return BS.stored_bars(spark, path)
 
