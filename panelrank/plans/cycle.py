@@ -78,11 +78,19 @@ def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, pat
     today = trade_date_of(as_of)
     yesterday = today - dt.timedelta(days=1)
     if upsert:
-        BS.upsert_responses(spark, paths.bars, seen)
-    # The cycle's bars: the newest usable response per day among those fetched by
-    # as_of (the stored table after a refresh at as_of), for the two trade days.
-    bars = (RS.backfill_bars(seen, yesterday, today)
-            .where(F.col("open_time") <= F.lit(as_of)).drop("fetched_at"))
+        # Refresh the two live days in the store, then read them back from it.
+        BS.upsert_responses(spark, paths.bars, seen, yesterday, today)
+        store = BS.read_store(spark, paths.bars)
+        if store is None:
+            store = RS.backfill_bars(seen.where(F.lit(False)))
+        bars = (store.where(F.col("trade_date").between(F.lit(yesterday), F.lit(today))
+                            & (F.col("open_time") <= F.lit(as_of)))
+                .select(*BS.BAR_COLUMNS).drop("fetched_at"))
+    else:
+        # The store may already hold responses fetched after as_of: rebuild the two
+        # days from the responses fetched by as_of.
+        bars = (RS.backfill_bars(seen, yesterday, today)
+                .where(F.col("open_time") <= F.lit(as_of)).drop("fetched_at"))
     universe = RS.symbol_universe(seen, as_of)
     n = universe.count()
     signals = live_signals(bars, n)

@@ -120,47 +120,28 @@ def day_candidates(responses: DataFrame) -> DataFrame:
     return klines.where(F.col("_n") > 0).select("response_id", "interval", "symbol", "trade_date", "fetched_at")
 
 
-def choose_day_responses(candidates: DataFrame) -> DataFrame:
-    """The newest candidate per (interval, symbol, trade_date).
+def backfill_bars(responses: DataFrame, first_date=None, last_date=None, keep_id: bool = False) -> DataFrame:
+    """Stored bar rows: per (interval, symbol, trade_date) the newest usable,
+    non-empty klines response, flattened; a repeated openTime keeps its last element.
 
-    A max over (fetched_at, response_id) per day key: a hash aggregate with
-    map-side combine, so a hot symbol's many copies shrink before the shuffle.
+    Bodies are parsed once.  One exchange by the day key serves both choices: the
+    newest response per day (a window maximum of (fetched_at, response_id)) and
+    the last element per bar time within it.  A day's rows are bounded by the
+    responses fetched for that one day.
     """
-    return (
-        candidates.groupBy("interval", "symbol", "trade_date")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("_b"))
-        .select("interval", "symbol", "trade_date",
-                F.col("_b.fetched_at").alias("fetched_at"), F.col("_b.response_id").alias("response_id"))
-    )
-
-
-def bars_of_responses(responses: DataFrame, chosen: DataFrame, keep_id: bool = False) -> DataFrame:
-    """Flatten the chosen responses; a repeated openTime keeps its last element."""
-    ids = chosen.select("response_id")
-    flat = collect_bars(responses.join(ids, "response_id", "left_semi"))
-    last = (
-        flat.groupBy("response_id", "open_time")
-        .agg(F.max(F.struct("_pos", "open", "high", "low", "close", "volume")).alias("_e"),
-             F.first("interval").alias("interval"), F.first("symbol").alias("symbol"),
-             F.first("trade_date").alias("trade_date"), F.first("fetched_at").alias("fetched_at"))
-    )
-    out = last.select(
-        "interval", "symbol", "trade_date", "open_time",
-        *[F.col(f"_e.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
-        "fetched_at", "response_id",
-    )
-    return out if keep_id else out.drop("response_id")
-
-
-def backfill_bars(responses: DataFrame, first_date=None, last_date=None) -> DataFrame:
-    """Stored bar rows: per (interval, symbol, trade_date) the newest usable,
-    non-empty klines response, flattened."""
-    cands = day_candidates(responses)
+    klines = responses.where(F.col("kind") == "klines")
     if first_date is not None:
-        cands = cands.where(F.col("trade_date") >= F.lit(first_date).cast("date"))
+        klines = klines.where(F.col("trade_date") >= F.lit(first_date).cast("date"))
     if last_date is not None:
-        cands = cands.where(F.col("trade_date") <= F.lit(last_date).cast("date"))
-    return bars_of_responses(responses, choose_day_responses(cands))
+        klines = klines.where(F.col("trade_date") <= F.lit(last_date).cast("date"))
+    flat = collect_bars(klines)
+    day = Window.partitionBy("interval", "symbol", "trade_date")
+    version = F.struct("fetched_at", "response_id")
+    newest = flat.withColumn("_best", F.max(version).over(day)).where(version == F.col("_best"))
+    per_bar = Window.partitionBy("interval", "symbol", "trade_date", "open_time")
+    last = newest.withColumn("_last", F.max("_pos").over(per_bar)).where(F.col("_pos") == F.col("_last"))
+    cols = ["interval", "symbol", "trade_date", "open_time", "open", "high", "low", "close", "volume", "fetched_at"]
+    return last.select(*cols, "response_id") if keep_id else last.select(*cols)
 
 
 def unfilled_days(responses: DataFrame, first_date=None, last_date=None) -> DataFrame:
