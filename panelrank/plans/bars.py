@@ -220,8 +220,9 @@ split_panel AS (
 
 def time_split(spark: SparkSession, data_dir: str, bounds: dict | None = None) -> DataFrame:
     """Split name of every bar by inclusive time bounds (default 80/20 of timestamps)."""
-    return FE.time_split(C.materialized_panel(spark, data_dir), bounds).select(
-        "split", "interval", "symbol", "open_time")
+    if bounds is None:
+        bounds = FE.default_split_bounds(C.bar_keys(spark, data_dir))
+    return FE.time_split(C.bar_panel(spark, data_dir), bounds).select("split", "interval", "symbol", "open_time")
 
 
 TIME_SPLIT_SQL = f"WITH {SPLIT_PANEL} SELECT split, interval, symbol, open_time FROM split_panel"
@@ -249,7 +250,7 @@ FEATURE_MATRIX_SQL = (f"WITH {BAR_PANEL}, {feature_panel_cte('bar_panel')} SELEC
 
 def group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (split, timestamp) of the split feature panels."""
-    split = FE.time_split(C.materialized_panel(spark, data_dir))
+    split = FE.time_split(C.bar_panel(spark, data_dir), FE.default_split_bounds(C.bar_keys(spark, data_dir)))
     return split.groupBy("split", "open_time").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

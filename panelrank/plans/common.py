@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelrank.operators import features as FE
 from panelrank.operators import signals as SG
 from panelrank.sources import klines as K
-from panelrank.session import work_root
+from panelrank.functions import bars as B
 from panelrank.sources.tables import read_table
 
 
@@ -30,16 +30,15 @@ def bar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.load_bar_panel(kline_rows(spark, data_dir))
 
 
-def materialized_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar panel written once to the shared checkpoint folder.
+def bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(interval, symbol, open_time) of every canonical landed row, copies included.
 
-    Jobs that read the panel several times (scalar parameters such as N and
-    split bounds, then the main plan) read this copy instead of re-parsing and
-    re-deduplicating the landed rows each time.  The checkpoint keeps the
-    panel's hash partitioning by (interval, symbol, trade_date).
+    De-duplication keeps one row per key, so this narrow scan (two columns, no
+    shuffle) has the same symbols and bar times as the panel; scalar parameters
+    such as N and split bounds are computed from it instead of from the panel.
     """
-    work_root(spark)
-    return bar_panel(spark, data_dir).checkpoint(eager=True)
+    rows = K.canonical_rows(kline_rows(spark, data_dir))
+    return rows.select("interval", "symbol", B.ms_to_timestamp(F.col("open_time")).alias("open_time"))
 
 
 def distinct_symbols(panel: DataFrame) -> int:
@@ -59,10 +58,15 @@ class RankedSplits:
     n: int
 
 
-def ranked_splits(panel: DataFrame, bounds: dict | None = None, n: int | None = None) -> RankedSplits:
-    """``panel`` should be materialized: N and the split bounds read it first."""
+def ranked_splits(panel: DataFrame, keys: DataFrame, bounds: dict | None = None,
+                  n: int | None = None) -> RankedSplits:
+    """Split the panel, compute features per split, score with the reversal score
+    and rank per (split, interval, open_time).  ``keys`` (see :func:`bar_keys`)
+    supplies N and the default split bounds."""
     if n is None:
-        n = distinct_symbols(panel)
+        n = distinct_symbols(keys)
+    if bounds is None:
+        bounds = FE.default_split_bounds(keys)
     split = FE.time_split(panel, bounds)
     feats = FE.build_feature_panel(split, by=["split"])
     ranked = SG.predict_rank(SG.with_score(feats), by=["split"])

@@ -21,7 +21,7 @@ from panelrank.sources.sinks import replace_partitions
 
 
 def _ranked(spark: SparkSession, data_dir: str, bounds=None, n=None) -> C.RankedSplits:
-    return C.ranked_splits(C.materialized_panel(spark, data_dir), bounds, n)
+    return C.ranked_splits(C.bar_panel(spark, data_dir), C.bar_keys(spark, data_dir), bounds, n)
 
 
 # Ranked split panels with the reversal score (DuckDB).
@@ -85,8 +85,8 @@ FROM scored"""
 
 
 def _signal_rows(spark: SparkSession, data_dir: str, long: bool, theta: float) -> DataFrame:
-    panel = C.materialized_panel(spark, data_dir)
-    n = C.distinct_symbols(panel)
+    panel = C.bar_panel(spark, data_dir)
+    n = C.distinct_symbols(C.bar_keys(spark, data_dir))
     f = FE.series_features(panel, sma_lengths=(), past=True, forward=False)
     ranked = SG.predict_rank(SG.with_score(f))
     rows = SG.long_rows(ranked, n, theta) if long else SG.short_rows(ranked, n, theta)

@@ -21,12 +21,14 @@ from panelrank.sources import responses as RS
 
 
 def live_signals(panel: DataFrame, n: int, long_theta: float = SG.LONG_THETA,
-                 short_theta: float = SG.SHORT_THETA, days: int = 2) -> DataFrame:
+                 short_theta: float = SG.SHORT_THETA, days: int = 2, newest_day=None) -> DataFrame:
     """Long and short legs at the newest timestamp of the panel's last ``days`` trade days.
 
+    ``newest_day`` is the panel's newest trade date (found here when not given).
     Output: symbol, open_time, predict_rank, leg.
     """
-    newest_day = panel.agg(F.max("trade_date").alias("d")).first()["d"]
+    if newest_day is None:
+        newest_day = panel.agg(F.max("trade_date").alias("d")).first()["d"]
     if newest_day is None:
         recent = panel.where(F.lit(False))
     else:
@@ -37,10 +39,18 @@ def live_signals(panel: DataFrame, n: int, long_theta: float = SG.LONG_THETA,
     return SG.tag_legs(ranked, n, long_theta, short_theta).select("symbol", "open_time", "predict_rank", "leg")
 
 
+def universe_and_newest_day(keys: DataFrame):
+    """N (distinct symbols) and the newest trade date, in one aggregate."""
+    from panelrank.functions import bars as B
+    row = keys.agg(F.count_distinct("symbol").alias("n"),
+                   F.max(B.trade_date_of_ts(F.col("open_time"))).alias("d")).first()
+    return row["n"], row["d"]
+
+
 def live_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols to go long and to sell at the newest bar of the file panel."""
-    panel = C.materialized_panel(spark, data_dir)
-    return live_signals(panel, C.distinct_symbols(panel))
+    n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
+    return live_signals(C.bar_panel(spark, data_dir), n, newest_day=newest_day)
 
 
 class CycleInputs:
@@ -49,9 +59,9 @@ class CycleInputs:
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
         self.responses = C.api_responses(spark, data_dir)
         self.as_of = as_of if as_of is not None else C.newest_ticker_time(self.responses)
-        self.panel = C.materialized_panel(spark, data_dir)
-        self.n = C.distinct_symbols(self.panel)
-        self.signals = live_signals(self.panel, self.n)
+        self.panel = C.bar_panel(spark, data_dir)
+        self.n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
+        self.signals = live_signals(self.panel, self.n, newest_day=newest_day)
         self.held = OR.held_assets(RS.decode_balances(self.responses, self.as_of))
         self.rules = RS.decode_rules(self.responses, self.as_of)
         self.tickers = RS.decode_tickers(self.responses, self.as_of)

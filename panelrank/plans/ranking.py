@@ -33,10 +33,12 @@ class Trained:
 def split_features(spark: SparkSession, data_dir: str, bounds=None):
     """Feature panels of the 'train' and 'valid' splits, with symbol codes fitted on
     the training split (unseen symbols take the next code)."""
-    panel = C.materialized_panel(spark, data_dir)
+    panel = C.bar_panel(spark, data_dir)
+    keys = C.bar_keys(spark, data_dir)
+    if bounds is None:
+        bounds = FE.default_split_bounds(keys)
     split = FE.time_split(panel, bounds)
-    train_panel = split.where(F.col("split") == "train")
-    codes_df = FE.encode_symbols(train_panel)
+    codes_df = FE.encode_symbols(FE.time_split(keys, bounds).where(F.col("split") == "train"))
     codes = {r["symbol"]: int(r["code"]) for r in codes_df.collect()}
     feats = FE.build_feature_panel(split, by=["split"], codes=codes_df, unseen_code=len(codes))
     train = feats.where(F.col("split") == "train")
@@ -145,7 +147,7 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS)
     """Train on the first 80% of timestamps, score the rest, and report the held-out
     long-short curve and NDCG@5."""
     t = train_model(spark, data_dir, rounds)
-    n = C.distinct_symbols(t.train.select("symbol").unionByName(t.valid.select("symbol")))
+    n = C.distinct_symbols(C.bar_keys(spark, data_dir))
     scored = t.model.transform(t.valid).withColumn("split", F.lit("test"))
     ranked = SG.predict_rank(scored, by=["split"])
     curve = EV.long_short_spread(EV.cumulative_return(EV.leg_returns(ranked, n, 0.5, 0.5)))
