@@ -93,7 +93,7 @@ def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, pat
                 .where(F.col("open_time") <= F.lit(as_of)).drop("fetched_at"))
     universe = RS.symbol_universe(seen, as_of)
     n = universe.count()
-    signals = live_signals(bars, n)
+    signals = live_signals(bars, n).checkpoint()
     held = OR.held_assets(RS.decode_balances(seen, as_of))
     key = cycle_key(as_of)
 
@@ -102,7 +102,8 @@ def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, pat
     cancels = OR.cancel_intents(open_orders, universe)
     replace_partitions(cancels.withColumn("cycle", F.lit(key)), paths.cancels, ["cycle"])
 
-    closes = OR.last_close(bars)
+    # Every candidate has a bar at the newest time, whose close is its last close.
+    closes = signals.select("symbol", "close").distinct()
     intents = OR.order_intents(OR.cycle_candidates(signals, held), RS.decode_rules(seen, as_of), closes,
                                RS.decode_tickers(seen, as_of))
     replace_partitions(intents.withColumn("cycle", F.lit(key)), paths.orders, ["cycle"])

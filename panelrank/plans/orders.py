@@ -17,26 +17,33 @@ from panelrank.operators import features as FE
 from panelrank.operators import orders as OR
 from panelrank.operators import signals as SG
 from panelrank.plans import common as C
+from panelrank.session import new_work_dir, work_root
 from panelrank.sources import responses as RS
+from panelrank.sources.sinks import replace_partitions
+
+
+def recent_panel(panel: DataFrame, newest_day=None, days: int = 2) -> DataFrame:
+    """The panel's last ``days`` trade days (``newest_day`` is found when not given)."""
+    if newest_day is None:
+        newest_day = panel.agg(F.max("trade_date").alias("d")).first()["d"]
+    if newest_day is None:
+        return panel.where(F.lit(False))
+    return panel.where(F.col("trade_date") > F.lit(newest_day - dt.timedelta(days=days)))
 
 
 def live_signals(panel: DataFrame, n: int, long_theta: float = SG.LONG_THETA,
                  short_theta: float = SG.SHORT_THETA, days: int = 2, newest_day=None) -> DataFrame:
     """Long and short legs at the newest timestamp of the panel's last ``days`` trade days.
 
-    ``newest_day`` is the panel's newest trade date (found here when not given).
-    Output: symbol, open_time, predict_rank, leg.
+    Output: symbol, open_time, predict_rank, leg, and the bar's close (the
+    symbol's last close, since every selected symbol has a bar at that time).
     """
-    if newest_day is None:
-        newest_day = panel.agg(F.max("trade_date").alias("d")).first()["d"]
-    if newest_day is None:
-        recent = panel.where(F.lit(False))
-    else:
-        recent = panel.where(F.col("trade_date") > F.lit(newest_day - dt.timedelta(days=days)))
+    recent = recent_panel(panel, newest_day, days)
     feats = FE.series_features(recent, sma_lengths=(), past=True, forward=False)
     latest = SG.latest_cross_section(feats)
     ranked = SG.predict_rank(SG.with_score(latest))
-    return SG.tag_legs(ranked, n, long_theta, short_theta).select("symbol", "open_time", "predict_rank", "leg")
+    return SG.tag_legs(ranked, n, long_theta, short_theta).select(
+        "symbol", "open_time", "predict_rank", "leg", "close")
 
 
 def universe_and_newest_day(keys: DataFrame):
@@ -50,7 +57,7 @@ def universe_and_newest_day(keys: DataFrame):
 def live_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols to go long and to sell at the newest bar of the file panel."""
     n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
-    return live_signals(C.bar_panel(spark, data_dir), n, newest_day=newest_day)
+    return live_signals(C.bar_panel(spark, data_dir), n, newest_day=newest_day).drop("close")
 
 
 class CycleInputs:
@@ -59,13 +66,16 @@ class CycleInputs:
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
         self.responses = C.api_responses(spark, data_dir)
         self.as_of = as_of if as_of is not None else C.newest_ticker_time(self.responses)
-        self.panel = C.bar_panel(spark, data_dir)
         self.n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
-        self.signals = live_signals(self.panel, self.n, newest_day=newest_day)
+        # The signal table has at most one row per symbol and is read several
+        # times (longs, shorts, closes): compute it once.
+        work_root(spark)
+        self.signals = live_signals(C.bar_panel(spark, data_dir), self.n, newest_day=newest_day).checkpoint()
         self.held = OR.held_assets(RS.decode_balances(self.responses, self.as_of))
         self.rules = RS.decode_rules(self.responses, self.as_of)
         self.tickers = RS.decode_tickers(self.responses, self.as_of)
-        self.closes = OR.last_close(self.panel)
+        # Every candidate has a bar at the newest time, whose close is its last close.
+        self.closes = self.signals.select("symbol", "close").distinct()
 
     def longs(self) -> DataFrame:
         return self.signals.where(F.col("leg") == "long")
@@ -110,10 +120,21 @@ def limit_price(spark: SparkSession, data_dir: str, ticks: int = OR.LIMIT_OFFSET
                                                     ticks).alias("price"))
 
 
+def write_cycle_table(df: DataFrame, path: str, as_of) -> DataFrame:
+    """Write one cycle's rows under its own partition (a rerun replaces them) and read back."""
+    key = as_of.strftime("%Y%m%dT%H%M%S%f")
+    replace_partitions(df.withColumn("cycle", F.lit(key)), path, ["cycle"])
+    return df.sparkSession.read.parquet(path).where(F.col("cycle") == key).drop("cycle")
+
+
 def order_intents(spark: SparkSession, data_dir: str, rebuy_held: bool = False) -> DataFrame:
-    """Priced and sized limit-order intents of the current cycle, with a status."""
+    """Priced and sized limit-order intents of the current cycle, with a status.
+
+    The intents are written to the cycle's order-intents table and read back.
+    """
     x = CycleInputs(spark, data_dir)
-    return OR.order_intents(x.candidates(rebuy_held), x.rules, x.closes, x.tickers)
+    intents = OR.order_intents(x.candidates(rebuy_held), x.rules, x.closes, x.tickers)
+    return write_cycle_table(intents, f"{new_work_dir(spark, 'orders')}/order_intents", x.as_of)
 
 
 def round_to_tick(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +175,8 @@ def cancel_intents(spark: SparkSession, data_dir: str, as_of=None, side: str | N
         as_of = responses.agg(F.max("fetched_at").alias("t")).first()["t"]
     newest = RS.newest_per_symbol(responses, "activeOrders", as_of).select("response_id")
     orders = RS.decode_active_orders(responses.join(newest, "response_id", "left_semi"))
-    return OR.cancel_intents(orders, RS.symbol_universe(responses, as_of), side, settle_type, desc)
+    cancels = OR.cancel_intents(orders, RS.symbol_universe(responses, as_of), side, settle_type, desc)
+    return write_cycle_table(cancels, f"{new_work_dir(spark, 'cancels')}/cancel_intents", as_of)
 
 
 def lookup_orders(spark: SparkSession, data_dir: str, ids: str | None = None) -> DataFrame:

@@ -135,9 +135,14 @@ def feature_importance(spark: SparkSession, data_dir: str, rounds: int = ROUNDS)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """Scores of the validation panel before saving and after reloading the model."""
+    """Scores of a later panel before saving and after reloading the model.
+
+    The saved model is read back in a fresh session (its own SQL configuration
+    and temporary state) and scores the same feature rows there.
+    """
     t = train_model(spark, data_dir, rounds)
-    reloaded = LambdaRankModel.load(spark, f"{t.out_dir}/model")
+    fresh = spark.newSession()
+    reloaded = LambdaRankModel.load(fresh, f"{t.out_dir}/model")
     before = t.model.transform(t.valid).select("symbol", "open_time", F.col("score").alias("score_before"))
     after = reloaded.transform(t.valid).select("symbol", "open_time", F.col("score").alias("score_after"))
     return before.join(after, ["symbol", "open_time"])
