@@ -24,6 +24,8 @@ from panelrank.functions.paths import canonical_file_name, canonical_parts, name
 from panelrank.sources.tables import BAR_CSV
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
+# Landed bar files named with an 8-digit day stamp.
+DATED_CSV_GLOB = "*_[0-9][0-9][0-9][0-9][0-9][0-9][0-9][0-9].csv"
 PANEL_COLUMNS = ["interval", "symbol", "trade_date", "open_time", *PRICE_COLUMNS]
 
 
@@ -195,18 +197,20 @@ def partition_keys(panel: DataFrame) -> DataFrame:
 def read_landed_csv(spark: SparkSession, root: str, interval: str = "5min") -> DataFrame:
     """Read a landing tree of CSV bar files into the ``kline_rows`` shape.
 
-    One scan over ``{root}/{interval}/**/*.csv`` with a fixed schema.  The path
-    and the file's modification time (the landing time) come from the hidden
+    One scan over ``{root}/{interval}/**`` with a fixed schema, listing only
+    files named ``*_{8 digits}.csv`` (older date-time names, whose colons the
+    file system layer cannot read, are skipped without failing).  The path and
+    the file's modification time (the landing time) come from the hidden
     ``_metadata`` column.  Header and blank lines give no rows; malformed fields
-    become NULL.  Non-canonical names are read too and dropped later by
-    :func:`canonical_rows`.
+    become NULL.  Copies nested in another symbol's folder are read and dropped
+    later by :func:`canonical_rows`.
     """
     df = (
         spark.read.schema(BAR_CSV)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", DATED_CSV_GLOB)
         .csv(f"{root.rstrip('/')}/{interval}")
     )
     return df.select(
@@ -225,7 +229,7 @@ def file_listing(spark: SparkSession, root: str, interval: str = "5min") -> Data
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", DATED_CSV_GLOB)
         .load(f"{root.rstrip('/')}/{interval}")
     )
     return df.select(
