@@ -13,13 +13,25 @@ from pyspark.sql import functions as F
 from panelrank.operators.signals import cutoff, tag_legs
 
 HIST_BINS = 500
+EXACT = "decimal(38,18)"
+
+
+def exact_sum(c: str):
+    """Sum of a double column accumulated exactly, so the result does not depend
+    on partitioning or the order of additions."""
+    return F.sum(F.col(c).cast(EXACT))
+
+
+def exact_mean(c: str):
+    """Mean of the non-NULL values of a double column from an exact sum (NULL if none)."""
+    return exact_sum(c).cast("double") / F.count(c).cast("double")
 
 
 def leg_returns(ranked: DataFrame, n: int, long_theta: float = 0.5, short_theta: float = 0.5) -> DataFrame:
     """Equal-weight mean forward return per (split, leg, open_time) with a leg row."""
     legs = tag_legs(ranked, n, long_theta, short_theta)
     return legs.groupBy("split", "leg", "open_time").agg(
-        F.avg("forward_return").alias("mean_return"),
+        exact_mean("forward_return").alias("mean_return"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
@@ -28,10 +40,12 @@ def cumulative_return(legs: DataFrame) -> DataFrame:
     """Running sum of mean_return per (split, leg) in time order.
 
     NULL where the mean is NULL; later rows resume the sum (NULLs add nothing).
-    The window holds one row per timestamp of one leg, a small derived table.
+    The sum is accumulated exactly in ``decimal(38,18)`` and rounded once to a
+    double, so it does not depend on the order of additions.  The window holds
+    one row per timestamp of one leg, a small derived table.
     """
     w = Window.partitionBy("split", "leg").orderBy("open_time").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum("mean_return").over(w)
+    running = exact_sum("mean_return").over(w).cast("double")
     return legs.select(
         "split", "leg", "open_time",
         F.when(F.col("mean_return").isNotNull(), running).alias("cum_return"),
@@ -57,7 +71,7 @@ def return_by_rank(ranked: DataFrame) -> DataFrame:
     return (
         ranked.where(F.col("predict_rank").isNotNull())
         .groupBy("split", "predict_rank")
-        .agg(F.avg("forward_return").alias("mean_return"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(exact_mean("forward_return").alias("mean_return"), F.count(F.lit(1)).alias("n_rows"))
     )
 
 
@@ -73,7 +87,7 @@ def selected_vs_all(ranked: DataFrame, n: int, theta: float = 0.3) -> DataFrame:
     )
     tagged = ranked.withColumn("series", F.explode(series)).where(F.col("series").isNotNull())
     return tagged.groupBy("series", "open_time").agg(
-        F.coalesce(F.sum("forward_return"), F.lit(0.0)).alias("total"))
+        F.coalesce(exact_sum("forward_return").cast("double"), F.lit(0.0)).alias("total"))
 
 
 def return_summary(sums: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:

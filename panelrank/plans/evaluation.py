@@ -41,12 +41,17 @@ legs AS (
   SELECT r.*, 'short' AS leg FROM ranked r, universe u WHERE r.predict_rank <= CAST(floor(u.n * 0.5) AS INTEGER)
 ),
 leg_returns AS (
-  SELECT split, leg, open_time, avg(forward_return) AS mean_return, count(*) AS n_rows FROM legs GROUP BY ALL
+  SELECT split, leg, open_time,
+         CAST(sum(CAST(forward_return AS DECIMAL(38, 18))) AS DOUBLE) / CAST(count(forward_return) AS DOUBLE)
+           AS mean_return,
+         count(*) AS n_rows
+  FROM legs GROUP BY ALL
 ),
 cum AS (
   SELECT split, leg, open_time,
-         CASE WHEN mean_return IS NOT NULL THEN
-           sum(mean_return) OVER (PARTITION BY split, leg ORDER BY open_time ROWS UNBOUNDED PRECEDING) END AS cum_return
+         CASE WHEN mean_return IS NOT NULL THEN CAST(
+           sum(CAST(mean_return AS DECIMAL(38, 18))) OVER (PARTITION BY split, leg ORDER BY open_time
+                                                          ROWS UNBOUNDED PRECEDING) AS DOUBLE) END AS cum_return
   FROM leg_returns
 ),
 spread AS (
@@ -155,7 +160,10 @@ def return_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETURN_BY_RANK_SQL = f"""WITH {RANKED}
-SELECT split, predict_rank, avg(forward_return) AS mean_return, count(*) AS n_rows
+SELECT split, predict_rank,
+       CAST(sum(CAST(forward_return AS DECIMAL(38, 18))) AS DOUBLE) / CAST(count(forward_return) AS DOUBLE)
+         AS mean_return,
+       count(*) AS n_rows
 FROM ranked WHERE predict_rank IS NOT NULL GROUP BY ALL"""
 
 
@@ -172,10 +180,12 @@ def selected_vs_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SELECTED = RANKED + """,
 series AS (
-  SELECT 'selected' AS series, open_time, coalesce(sum(forward_return), 0.0) AS total
+  SELECT 'selected' AS series, open_time,
+         coalesce(CAST(sum(CAST(forward_return AS DECIMAL(38, 18))) AS DOUBLE), 0.0) AS total
   FROM ranked, universe u WHERE split = 'valid' AND predict_rank > CAST(floor(u.n * 0.3) AS INTEGER) GROUP BY ALL
   UNION ALL
-  SELECT 'all' AS series, open_time, coalesce(sum(forward_return), 0.0) AS total
+  SELECT 'all' AS series, open_time,
+         coalesce(CAST(sum(CAST(forward_return AS DECIMAL(38, 18))) AS DOUBLE), 0.0) AS total
   FROM ranked WHERE split = 'valid' GROUP BY ALL
 )"""
 SELECTED_VS_ALL_SQL = f"WITH {SELECTED} SELECT series, open_time, total FROM series"
@@ -250,20 +260,22 @@ def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """1-based position in a total order, computed without a single-task window.
+    """1-based position in the total order (open_time, then the other keys).
 
-    Rows are range-partitioned and sorted; each partition's row count gives its
-    offset (a table of one row per partition), and a per-partition row number
-    is added to it.
+    No single-task window: rows are counted per UTC day (one row per day), the
+    running offset of each day comes from that small table, and rows are
+    numbered within their day (a day holds at most one cross-section per bar
+    time).  Deterministic, whatever the partitioning.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    with_pid = sorted_df.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn("_ix", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    out = local.join(F.broadcast(offsets), "_pid").select(
-        (F.col("_off") + F.col("_ix")).cast("bigint").alias("position"), *[c for c in df.columns])
+    from panelrank.functions import bars as B
+    day = B.utc_date_of_ts(F.col(order[0]))
+    keyed = df.withColumn("_day", day)
+    counts = keyed.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_day", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    local = keyed.withColumn("_ix", F.row_number().over(Window.partitionBy("_day").orderBy(*order)))
+    out = local.join(offsets, "_day").select(
+        (F.col("_off") + F.col("_ix")).cast("bigint").alias("position"), *df.columns)
     return out.orderBy("position")
 
 
