@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions import bars as B
@@ -166,12 +166,16 @@ def skipped_inputs(bar_files: DataFrame, kline_rows: DataFrame) -> DataFrame:
         .groupBy("interval", "symbol", F.col("file_date").alias("trade_date"))
         .agg(F.count_distinct("open_time").alias("n_bars"))
     )
-    symbols = files.select("interval", "symbol").distinct()
-    span = files.groupBy("interval").agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    days = span.select("interval", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
-    # The grid is symbols x days of one interval: an equi-join on interval whose
-    # output is exactly the report's rows (bounded by symbols * days).
-    grid = symbols.join(days, "interval")
+    # The grid: each symbol gets every day of its interval's span.  The span is a
+    # window over the (small) symbol table, and the days come from exploding a
+    # date sequence per symbol, so no join fans rows out.
+    per_interval = Window.partitionBy("interval")
+    symbols = (
+        files.groupBy("interval", "symbol").agg(F.min("trade_date").alias("_lo"), F.max("trade_date").alias("_hi"))
+        .select("interval", "symbol", F.min("_lo").over(per_interval).alias("lo"),
+                F.max("_hi").over(per_interval).alias("hi"))
+    )
+    grid = symbols.select("interval", "symbol", F.explode(F.sequence("lo", "hi")).alias("trade_date"))
     present = files.withColumn("has_file", F.lit(True))
     return (
         grid.join(present, ["interval", "symbol", "trade_date"], "left")
