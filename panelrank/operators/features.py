@@ -186,26 +186,45 @@ def split_bounds_from_days(per_day: list, num: int = 4, den: int = 5):
     return n, k, None, None, None
 
 
-def default_split_bounds(panel: DataFrame, num: int = 4, den: int = 5) -> dict[str, tuple]:
+def time_stats(keys: DataFrame) -> tuple[int, list]:
+    """Distinct symbols and per-UTC-day time statistics in one pass.
+
+    A rollup over the day gives one row per day (distinct times, first, last) and
+    a grand-total row carrying the number of distinct symbols.  Returns
+    (n_symbols, [(day, n_times, first, last), ...] in day order).
+    """
+    rows = (
+        keys.withColumn("_d", B.utc_date_of_ts(F.col("open_time")))
+        .rollup("_d")
+        .agg(F.count_distinct("open_time").alias("_n"), F.min("open_time").alias("_first"),
+             F.max("open_time").alias("_last"), F.count_distinct("symbol").alias("_symbols"),
+             F.grouping("_d").alias("_total"))
+        .collect()
+    )
+    n_symbols = next((r["_symbols"] for r in rows if r["_total"] == 1), 0)
+    days = sorted((r["_d"], r["_n"], r["_first"], r["_last"]) for r in rows
+                  if r["_total"] == 0 and r["_d"] is not None)
+    return n_symbols, days
+
+
+def default_split_bounds(keys: DataFrame, num: int = 4, den: int = 5, stats: list | None = None) -> dict[str, tuple]:
     """'train': first time to the time at ceil(num/den * n) of the n distinct
     times; 'valid': the rest.
 
-    Two small jobs and no global sort: distinct times are counted per UTC day
-    (one row per day reaches the driver), then only the day holding the cut is
-    ranked.
+    No global sort: distinct times are counted per UTC day (one row per day
+    reaches the driver, or ``stats`` from :func:`time_stats`), then only the day
+    holding the cut is ranked.
     """
-    times = panel.select("open_time").distinct().withColumn("_d", B.utc_date_of_ts(F.col("open_time")))
-    stats = [(r["_d"], r["_n"], r["_first"], r["_last"]) for r in
-               times.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"), F.min("open_time").alias("_first"),
-                                       F.max("open_time").alias("_last")).orderBy("_d").collect()]
+    if stats is None:
+        stats = time_stats(keys)[1]
     if not stats:
         epoch = "1970-01-01 00:00:00"
         return {"train": (epoch, epoch), "valid": (epoch, epoch)}
     lo, hi = stats[0][2], stats[-1][3]
     n, k, day, rank, next_day_first = split_bounds_from_days([s[:3] for s in stats], num, den)
+    times = keys.select("open_time").where(B.utc_date_of_ts(F.col("open_time")) == F.lit(day)).distinct()
     picks = (
-        times.where(F.col("_d") == F.lit(day))
-        .withColumn("_r", F.row_number().over(Window.orderBy("open_time")))
+        times.withColumn("_r", F.row_number().over(Window.orderBy("open_time")))
         .where(F.col("_r").isin(rank, rank + 1)).orderBy("_r").collect()
     )
     cut = picks[0]["open_time"]

@@ -63,10 +63,11 @@ def ranked_splits(panel: DataFrame, keys: DataFrame, bounds: dict | None = None,
     """Split the panel, compute features per split, score with the reversal score
     and rank per (split, interval, open_time).  ``keys`` (see :func:`bar_keys`)
     supplies N and the default split bounds."""
-    if n is None:
-        n = distinct_symbols(keys)
-    if bounds is None:
-        bounds = FE.default_split_bounds(keys)
+    if n is None or bounds is None:
+        n_symbols, stats = FE.time_stats(keys)
+        n = n_symbols if n is None else n
+        if bounds is None:
+            bounds = FE.default_split_bounds(keys, stats=stats)
     split = FE.time_split(panel, bounds)
     feats = FE.build_feature_panel(split, by=["split"])
     ranked = SG.predict_rank(SG.with_score(feats), by=["split"])
