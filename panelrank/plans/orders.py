@@ -212,3 +212,93 @@ def decision_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One decision row: held, long and short symbol lists of the current cycle."""
     x = CycleInputs(spark, data_dir)
     return OR.decision_record(x.as_of, x.held, x.longs(), x.shorts())
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------------------
+
+_USABLE = """
+usable AS (
+  SELECT * FROM api_responses
+  WHERE json_valid(body) AND TRY_CAST(json_extract_string(body, '$.status') AS INTEGER) = 0
+)"""
+
+_ORDERS = _USABLE + """,
+order_elems AS (
+  SELECT response_id, symbol AS request_symbol, fetched_at, unnest(json_extract(body, '$.data.list[*]')) AS e
+  FROM usable WHERE kind = 'activeOrders'
+),
+orders AS (
+  SELECT response_id, request_symbol, fetched_at,
+         TRY_CAST(trim(json_extract_string(e, '$.orderId')) AS BIGINT) AS order_id,
+         json_extract_string(e, '$.symbol') AS symbol, json_extract_string(e, '$.side') AS side,
+         json_extract_string(e, '$.settleType') AS settle_type,
+         TRY_CAST(trim(json_extract_string(e, '$.size')) AS DECIMAL(18,8)) AS size,
+         TRY_CAST(trim(json_extract_string(e, '$.price')) AS DECIMAL(18,8)) AS price,
+         json_extract_string(e, '$.status') AS status,
+         TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMPTZ) AS ordered_at
+  FROM order_elems
+)"""
+
+CANCEL_INTENTS_SQL = "WITH " + _ORDERS + """,
+as_of AS (SELECT max(fetched_at) AS t FROM api_responses),
+newest_ticker AS (
+  SELECT * FROM usable WHERE kind = 'ticker' AND fetched_at <= (SELECT t FROM as_of)
+  ORDER BY fetched_at DESC, response_id DESC LIMIT 1
+),
+universe AS (
+  SELECT DISTINCT json_extract_string(e, '$.symbol') AS symbol
+  FROM (SELECT unnest(json_extract(body, '$.data[*]')) AS e FROM newest_ticker)
+  WHERE json_extract_string(e, '$.symbol') IS NOT NULL
+),
+usable_orders AS (
+  SELECT response_id, symbol AS request_symbol, fetched_at FROM usable
+  WHERE kind = 'activeOrders' AND fetched_at <= (SELECT t FROM as_of)
+),
+newest_orders AS (
+  SELECT request_symbol, arg_max(response_id, (fetched_at, response_id)) AS rid
+  FROM (SELECT DISTINCT response_id, request_symbol, fetched_at FROM usable_orders) GROUP BY ALL
+),
+kept AS (
+  SELECT o.* FROM orders o JOIN newest_orders n ON o.response_id = n.rid
+  WHERE o.symbol IN (SELECT symbol FROM universe)
+)
+SELECT order_id, symbol, side, settle_type, ordered_at,
+       CAST(row_number() OVER (ORDER BY ordered_at ASC NULLS LAST, order_id ASC) AS INTEGER) AS seq
+FROM kept"""
+
+LOOKUP_ORDERS_SQL = "WITH " + _ORDERS + """,
+fills AS (
+  SELECT DISTINCT TRY_CAST(trim(json_extract_string(e, '$.orderId')) AS BIGINT) AS order_id
+  FROM (SELECT unnest(json_extract(body, '$.data.list[*]')) AS e FROM usable WHERE kind = 'latestExecutions')
+),
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, response_id DESC) AS r
+  FROM orders WHERE order_id IN (SELECT order_id FROM fills WHERE order_id IS NOT NULL)
+)
+SELECT order_id, symbol, side, size, price, status, fetched_at FROM newest WHERE r = 1"""
+
+LATEST_PAGE_SQL = "WITH " + _USABLE + """,
+fills AS (
+  SELECT fetched_at, json_extract_string(e, '$.symbol') AS symbol,
+         TRY_CAST(trim(json_extract_string(e, '$.executionId')) AS BIGINT) AS execution_id,
+         json_extract_string(e, '$.side') AS side,
+         TRY_CAST(trim(json_extract_string(e, '$.size')) AS DECIMAL(18,8)) AS size,
+         TRY_CAST(trim(json_extract_string(e, '$.price')) AS DECIMAL(18,8)) AS price,
+         TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMPTZ) AS executed_at
+  FROM (SELECT fetched_at, unnest(json_extract(body, '$.data.list[*]')) AS e
+        FROM usable WHERE kind = 'latestExecutions')
+),
+top AS (
+  SELECT symbol FROM fills GROUP BY symbol
+  ORDER BY count(DISTINCT execution_id) DESC, symbol COLLATE "C" LIMIT 1
+),
+one AS (
+  SELECT execution_id, arg_max(executed_at, fetched_at) AS executed_at, arg_max(side, fetched_at) AS side,
+         arg_max(size, fetched_at) AS size, arg_max(price, fetched_at) AS price
+  FROM fills WHERE symbol = (SELECT symbol FROM top) GROUP BY execution_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY executed_at DESC NULLS LAST, execution_id DESC) AS INTEGER) AS position
+  FROM one
+)
+SELECT execution_id, executed_at, side, size, price, position FROM ranked WHERE position BETWEEN 1 AND 100"""

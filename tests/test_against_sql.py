@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from panelrank.plans import bars, evaluation, responses
+from panelrank.plans import bars, evaluation, orders, responses
 
 CASES = [
     (bars.load_bar_panel, bars.LOAD_BAR_PANEL_SQL),
@@ -23,6 +23,11 @@ CASES = [
     (evaluation.return_histogram, evaluation.RETURN_HISTOGRAM_SQL),
     (evaluation.validation_ndcg, evaluation.VALIDATION_NDCG_SQL),
     (evaluation.sort_panel, evaluation.SORT_PANEL_SQL),
+    (evaluation.leg_returns, evaluation.LEG_RETURNS_SQL),
+    (orders.cancel_intents, orders.CANCEL_INTENTS_SQL),
+    (orders.latest_page, orders.LATEST_PAGE_SQL),
+    (responses.refresh_bars, responses.REFRESH_BARS_SQL),
+    (responses.unfilled_days, responses.UNFILLED_DAYS_SQL),
 ]
 
 
