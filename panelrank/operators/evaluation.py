@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.functions import bars as B
 from panelrank.operators.signals import cutoff, tag_legs
 
 HIST_BINS = 500
@@ -40,15 +41,27 @@ def cumulative_return(legs: DataFrame) -> DataFrame:
     """Running sum of mean_return per (split, leg) in time order.
 
     NULL where the mean is NULL; later rows resume the sum (NULLs add nothing).
-    The sum is accumulated exactly in ``decimal(38,18)`` and rounded once to a
-    double, so it does not depend on the order of additions.  The window holds
-    one row per timestamp of one leg, a small derived table.
+    The sum is exact (``decimal(38,18)``, rounded once to a double), which also
+    makes it associative, so it is computed in two levels without a task that
+    holds a leg's whole history: per-day totals, their running offsets (one row
+    per day), and a running sum within each day.
     """
-    w = Window.partitionBy("split", "leg").orderBy("open_time").rowsBetween(Window.unboundedPreceding, 0)
-    running = exact_sum("mean_return").over(w).cast("double")
-    return legs.select(
+    day = B.utc_date_of_ts(F.col("open_time"))
+    x = F.col("mean_return").cast(EXACT)
+    rows = legs.select("split", "leg", "open_time", "mean_return", day.alias("_day"), x.alias("_x"))
+    totals = rows.groupBy("split", "leg", "_day").agg(F.sum("_x").alias("_t"))
+    before = Window.partitionBy("split", "leg").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("split", "leg", "_day", F.sum("_t").over(before).alias("_off"))
+    within = Window.partitionBy("split", "leg", "_day").orderBy("open_time").rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = rows.withColumn("_run", F.sum("_x").over(within)).join(offsets, ["split", "leg", "_day"])
+    # Added as decimal(37,18): the sum of two decimal(38,18) values would lose a digit.
+    part = "decimal(37,18)"
+    total = (F.coalesce(F.col("_off"), F.lit(0)).cast(part)
+             + F.coalesce(F.col("_run"), F.lit(0)).cast(part))
+    return running.select(
         "split", "leg", "open_time",
-        F.when(F.col("mean_return").isNotNull(), running).alias("cum_return"),
+        F.when(F.col("mean_return").isNotNull(), total.cast(EXACT).cast("double")).alias("cum_return"),
     )
 
 
