@@ -190,11 +190,32 @@ series AS (
 )"""
 SELECTED_VS_ALL_SQL = f"WITH {SELECTED} SELECT series, open_time, total FROM series"
 
-SUMMARY_SQL_BODY = """
-SELECT series, count(total) AS n, avg(total) AS mean, stddev_samp(total) AS std, min(total) AS min,
-       quantile_cont(total, 0.25) AS q25, quantile_cont(total, 0.5) AS q50, quantile_cont(total, 0.75) AS q75,
-       max(total) AS max
-FROM series GROUP BY series"""
+# Quartiles interpolate at 0-based position p * (n - 1):
+# value[lo] + (pos - lo) * (value[hi] - value[lo]).
+SUMMARY_SQL_BODY = """,
+ordered AS (
+  SELECT series, total, row_number() OVER (PARTITION BY series ORDER BY total) - 1 AS i,
+         count(*) OVER (PARTITION BY series) AS n
+  FROM series WHERE total IS NOT NULL
+),
+probs AS (SELECT unnest([0.25, 0.5, 0.75]) AS p),
+positions AS (
+  SELECT DISTINCT o.series, pr.p, CAST(o.n - 1 AS DOUBLE) * CAST(pr.p AS DOUBLE) AS pos FROM ordered o, probs pr
+),
+quartiles AS (
+  SELECT q.series, q.p,
+         CASE WHEN floor(q.pos) = ceil(q.pos) THEN max(o.total) FILTER (WHERE o.i = floor(q.pos))
+              ELSE max(o.total) FILTER (WHERE o.i = floor(q.pos))
+                   + (q.pos - floor(q.pos)) * (max(o.total) FILTER (WHERE o.i = ceil(q.pos))
+                                               - max(o.total) FILTER (WHERE o.i = floor(q.pos))) END AS v
+  FROM positions q JOIN ordered o ON q.series = o.series GROUP BY q.series, q.p, q.pos
+)
+SELECT s.series, count(s.total) AS n, avg(s.total) AS mean, stddev_samp(s.total) AS std, min(s.total) AS min,
+       (SELECT v FROM quartiles q WHERE q.series = s.series AND q.p = 0.25) AS q25,
+       (SELECT v FROM quartiles q WHERE q.series = s.series AND q.p = 0.5) AS q50,
+       (SELECT v FROM quartiles q WHERE q.series = s.series AND q.p = 0.75) AS q75,
+       max(s.total) AS max
+FROM series s GROUP BY s.series"""
 
 
 def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +223,7 @@ def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.return_summary(_selected_vs_all(spark, data_dir))
 
 
-RETURN_SUMMARY_SQL = f"WITH {SELECTED} {SUMMARY_SQL_BODY}"
+RETURN_SUMMARY_SQL = f"WITH {SELECTED}{SUMMARY_SQL_BODY}"
 
 
 def approx_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
