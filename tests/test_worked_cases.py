@@ -149,3 +149,13 @@ def test_holdings_and_candidates(spark):
 def test_id_list_parsing(spark):
     ids = spark.createDataFrame([(" 12, ,x1, 7,12 ",)], "ids string")
     assert sorted(r["order_id"] for r in OR.parse_id_list(ids).collect()) == [7, 12]
+
+
+def test_global_positions_dense_across_days_and_partitions(spark):
+    from panelrank.plans.evaluation import global_positions
+    base = dt.datetime(2025, 3, 1, 20, 0)
+    rows = [(f"S{s}", base + dt.timedelta(hours=h)) for h in range(0, 72, 5) for s in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "symbol string, open_time timestamp").repartition(5)
+    out = global_positions(df, ["open_time", "symbol"]).collect()
+    assert [r["position"] for r in out] == list(range(1, len(rows) + 1))
+    assert [(r["symbol"], r["open_time"]) for r in out] == sorted(rows, key=lambda r: (r[1], r[0]))
