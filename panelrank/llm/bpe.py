@@ -3,19 +3,21 @@
 A rank file lists the byte strings of a vocabulary in merge order.  Encoding a
 piece of text by repeated lowest-rank merges gives, for every prefix of the
 piece, exactly one last token, and two tokens tell by themselves whether one may
-follow the other.  So encoding needs one pass over the bytes: a state stands for
-all vocabulary tokens that the bytes read so far may be a part of; entering it
-shows the tokens that can end there, and the one that fits the token before it
-is the last token of this prefix.  Tokens are emitted once all ways to go on
-agree on them.  States get their transitions only when a text first needs them.
+follow the other.  So encoding needs one pass over the bytes.  A state holds the bytes that may
+still be part of a token, and the last token of each prefix that ends among them;
+that decides the last token after any further byte.  Tokens are emitted once all
+ways to go on agree on them.  States and their transitions are made only when a
+text first needs them.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -42,24 +44,38 @@ def load_ranks(spark: SparkSession, path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
+class _State(dict):
+    """The states after each next byte, made when first asked for."""
+
+    __slots__ = ("machine", "read", "before", "last")
+
+    def __init__(self, machine: MergeTransducer, read: bytes, before: tuple[int, ...]):
+        self.machine, self.read, self.before, self.last = machine, read, before, before[-1]
+
+    def __missing__(self, byte: int) -> _State:
+        state = self[byte] = self.machine.after(self, byte)
+        return state
+
+
 class MergeTransducer:
     """Encodes single pieces of text; see the module text for the method."""
 
-    def __init__(self, vocabulary: list[bytes], emit_every: int = 4096):
+    def __init__(self, vocabulary: list[bytes], emit_every: int = 4096, most_states: int = 300_000):
         self.rank = {token: i for i, token in enumerate(vocabulary)}
         self.size = list(map(len, vocabulary))
         self.longest = max(self.size)
-        self.emit_every = max(emit_every, 2 * self.longest)
+        self.emit_every, self.most_states = max(emit_every, 2 * self.longest), most_states
         self._split_tokens(vocabulary)
-        self._fits: dict[int, bool] = {}
-        # A state is the longest end of the input that begins some token.
-        self._number = {b"": 0}
-        for token in vocabulary:
-            for k in range(1, len(token) + 1):
-                self._number.setdefault(token[:k], len(self._number))
-        self._suffix = list(self._number)
-        self._moves: dict[int, int] = {}
-        self._endings: list[tuple[tuple[int, int], ...] | None] = [None] * len(self._suffix)
+        # The longest end of the input that begins some token bounds what later tokens can start in.
+        self._begins = {token[:k] for token in vocabulary for k in range(len(token) + 1)}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Back to the start state alone."""
+        for state in getattr(self, "_states", {}).values():
+            state.clear()  # states refer to each other
+        self._start = _State(self, b"", (-1,))
+        self._states = {(b"", (-1,)): self._start}
 
     def _split_tokens(self, vocabulary: list[bytes]) -> None:
         """The two tokens whose merge makes each longer token."""
@@ -101,41 +117,33 @@ class MergeTransducer:
             else:
                 return True
 
-    def _move(self, state: int, byte: int) -> int:
+    def after(self, state: _State, byte: int) -> _State:
         """The state after one more byte."""
-        read = self._suffix[state] + bytes([byte])
-        k = next(k for k in range(len(read)) if read[k:] in self._number)
-        to = self._moves[state << 8 | byte] = self._number[read[k:]]
-        if self._endings[to] is None:
-            read = self._suffix[to]
-            self._endings[to] = tuple((self.rank[read[k:]], len(read) - k)
-                                      for k in range(len(read)) if read[k:] in self.rank)
-        return to
+        read, before = state.read + bytes([byte]), state.before
+        while read not in self._begins:
+            read, before = read[1:], before[1:]
+        for k in range(len(read)):
+            token = self.rank.get(read[k:])
+            if token is not None and (before[k] < 0 or self._can_follow(before[k], token)):
+                break
+        # Only ends of prefixes where a longer token can begin make a difference from here on.
+        reached = (read, (*[t if read[k:] in self._begins else 0 for k, t in enumerate(before)], token))
+        known = self._states.get(reached)
+        if known is None:
+            known = self._states[reached] = _State(self, *reached)
+        return known
 
     def encode(self, piece: bytes) -> list[int]:
-        moves, endings, fits, many = self._moves, self._endings, self._fits, len(self.size)
-        if len(fits) > 2_000_000:
-            fits.clear()
+        if len(self._states) > self.most_states:
+            self._forget()
         out: list[int] = []
         last = [-1]  # last token of every prefix since the latest emission
-        state = 0
-        for byte in piece:
-            state = moves.get(state << 8 | byte) or self._move(state, byte)
-            at = len(last)
-            for token, size in endings[state]:
-                if size > at:
-                    continue
-                before = last[at - size]
-                if before < 0:
-                    break
-                key = before * many + token
-                fit = fits.get(key)
-                if fit is None:
-                    fit = fits[key] = self._can_follow(before, token)
-                if fit:
-                    break
-            last.append(token)
-            if at >= self.emit_every:
+        state = self._start
+        for start in range(0, len(piece), self.emit_every):
+            for byte in piece[start:start + self.emit_every]:
+                state = state[byte]
+                last.append(state.last)
+            if len(last) > self.emit_every:
                 settled = self._settled(last)
                 out += self._trace(last, settled)
                 del last[:settled]
@@ -168,7 +176,7 @@ class _Memo(dict):
     def __missing__(self, word: str):
         if len(self) >= self.most:
             self.clear()
-        ids = self[word] = self.encode(self.before + word)
+        ids = self[word] = self.encode(self.before + word, word.isalpha())
         return ids
 
 
@@ -182,14 +190,14 @@ class Encoder:
         self.transducer = MergeTransducer(vocabulary)
         self.pieces = regex.compile(pattern).findall
         self.cut_at_spaces = pattern == SPLIT_PATTERN
-        self.piece = _Memo(lambda p: self.transducer.encode(p.encode()), "", cached_words)
+        self.piece = _Memo(lambda piece, _: self.transducer.encode(piece.encode()), "", cached_words)
         self.first = _Memo(self._encode_run, "", cached_words)
         self.later = _Memo(self._encode_run, " ", cached_words)
 
-    def _encode_run(self, run: str) -> list[int]:
+    def _encode_run(self, run: str, letters: bool) -> list[int]:
+        if letters:  # with or without a space before them, one piece
+            return self.transducer.encode(run.encode())
         pieces = self.pieces(run)
-        if len(pieces) == 1:
-            return self.transducer.encode(pieces[0].encode())
         return list(chain.from_iterable(map(self.piece.__getitem__, pieces)))
 
     def encode(self, text: str) -> Iterable[int]:
@@ -199,6 +207,12 @@ class Encoder:
         return chain(self.first[words[0]], chain.from_iterable(map(self.later.__getitem__, words[1:])))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: tuple[bytes, ...], pattern: str) -> Encoder:
+    """The encoder of this process, with the states that earlier tasks made."""
+    return Encoder(vocabulary, pattern)
+
+
 def decode_stream(vocabulary: list[bytes], ids: Iterable[list[int]]) -> Iterator[str]:
     """Text of token ids that arrive block by block.
 
@@ -220,17 +234,21 @@ def encode_documents(docs: DataFrame, vocabulary: list[bytes], pattern: str = SP
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                ids = [np.fromiter(encoder.encode(t), np.int32) for t in batch.column("text").to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["doc_id", "text", "token_ids"])
+        encoder = worker_encoder(shared.value, pattern)
+        gc.disable()  # it would walk through all states again and again, and nothing here needs it
+        try:
+            for whole in batches:
+                for start in range(0, whole.num_rows, 256):
+                    batch = whole.slice(start, 256)
+                    ids = [np.fromiter(encoder.encode(t), np.int32) for t in batch.column("text").to_pylist()]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                    yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["doc_id", "text", "token_ids"])
+        finally:
+            gc.enable()
 
     return texts(docs, id_col, text_col).mapInArrow(run, "doc_id long, text string, token_ids array<int>")
 
