@@ -51,7 +51,7 @@ _TRAINED: dict[tuple, Trained] = {}
 
 
 def train_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, bounds=None) -> Trained:
-    """Train on the training split, carrying the validation split along.
+    """Train on the training split and keep the validation split beside the model.
 
     Training is deterministic, so a model trained in this application for the
     same folder, rounds and bounds is reused.
@@ -61,9 +61,9 @@ def train_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, bounds
         return _TRAINED[key]
     train, valid, codes = split_features(spark, data_dir, bounds)
     out = new_work_dir(spark, "ranker")
-    result = train_lambdarank(spark, train, valid, codes, rounds=rounds, learning_rate=LEARNING_RATE)
-    result.model.save(spark, f"{out}/model")
-    _TRAINED[key] = Trained(result.model, train, valid, out)
+    model = train_lambdarank(spark, train, codes, rounds=rounds, learning_rate=LEARNING_RATE)
+    model.save(spark, f"{out}/model")
+    _TRAINED[key] = Trained(model, train, valid, out)
     return _TRAINED[key]
 
 
@@ -85,7 +85,7 @@ def training_curve(spark: SparkSession, model: LambdaRankModel, valid: DataFrame
     """
     text = model.to_json()
     feats = list(model.features)
-    rounds = len(model.trees)
+    rounds = model.rounds
     schema = T.StructType([
         T.StructField("symbol", T.StringType()), T.StructField("open_time", T.TimestampType()),
         T.StructField("return_rank", T.IntegerType()), T.StructField("round", T.IntegerType()),
