@@ -209,7 +209,7 @@ def time_stats(keys: DataFrame) -> tuple[int, list]:
 
 def default_split_bounds(keys: DataFrame, num: int = 4, den: int = 5, stats: list | None = None) -> dict[str, tuple]:
     """'train': first time to the time at ceil(num/den * n) of the n distinct
-    times; 'valid': the rest.
+    times; 'valid': the rest, left out if there is none.
 
     No global sort: distinct times are counted per UTC day (one row per day
     reaches the driver, or ``stats`` from :func:`time_stats`), then only the day
@@ -229,4 +229,4 @@ def default_split_bounds(keys: DataFrame, num: int = 4, den: int = 5, stats: lis
     )
     cut = picks[0]["open_time"]
     after = picks[1]["open_time"] if len(picks) > 1 else next_day_first
-    return {"train": (lo, cut), "valid": (after, hi) if after is not None else (cut, lo)}
+    return {"train": (lo, cut), **({"valid": (after, hi)} if after is not None else {})}

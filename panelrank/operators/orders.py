@@ -116,7 +116,7 @@ def parse_id_list(ids: DataFrame, column: str = "ids") -> DataFrame:
     """Comma-separated id text to distinct bigint ids; blanks and non-numbers skipped."""
     items = ids.select(F.explode(F.split(F.col(column), ",")).alias("_t"))
     return (
-        items.select(F.trim(F.col("_t")).alias("_t"))
+        items.select(F.regexp_replace("_t", r"^\s+|\s+$", "").alias("_t"))
         .where(F.col("_t").rlike(r"^[0-9]+$"))
         .select(F.col("_t").try_cast("bigint").alias("order_id"))
         .where(F.col("order_id").isNotNull())

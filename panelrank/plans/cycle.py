@@ -19,6 +19,7 @@ from panelrank.functions import bars as B
 from panelrank.operators import orders as OR
 from panelrank.plans import common as C
 from panelrank.plans.orders import live_signals
+from panelrank.plans.responses import trade_date_of
 from panelrank.session import new_work_dir
 from panelrank.sources import bar_store as BS
 from panelrank.sources import responses as RS
@@ -49,13 +50,9 @@ class CyclePaths:
         return f"{self.root}/decisions"
 
 
-def trade_date_of(ts: dt.datetime) -> dt.date:
-    return (ts + dt.timedelta(hours=3)).date()
-
-
 def cycle_key(as_of: dt.datetime) -> str:
     """Partition value naming one cycle."""
-    return as_of.strftime("%Y%m%dT%H%M%S%f")
+    return as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
 def write_decision(decision: DataFrame, path: str, as_of: dt.datetime) -> None:

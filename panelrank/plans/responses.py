@@ -134,8 +134,11 @@ WRITE_BARS_SQL = BACKFILL_BARS_SQL
 
 
 def trade_date_of(ts: dt.datetime) -> dt.date:
-    """Trade date of a time (a trading day starts at 21:00 UTC)."""
-    return (ts + dt.timedelta(hours=3)).date()
+    """Trade date of a time (a trading day starts at 21:00 UTC).
+
+    Times without a zone, as Spark returns them, are in the host's zone.
+    """
+    return (ts.astimezone(dt.timezone.utc) + dt.timedelta(hours=3)).date()
 
 
 def refresh_bars(spark: SparkSession, data_dir: str, as_of=None, store_path: str | None = None) -> DataFrame:
@@ -179,7 +182,8 @@ def collection_plan(spark: SparkSession, data_dir: str, interval: str = "5min",
     if first_date is None:
         return symbols.select("symbol", F.lit(interval).alias("interval"),
                               F.lit(None).cast("date").alias("trade_date")).where(F.lit(False))
-    days = F.explode(F.sequence(F.lit(first_date).cast("date"), F.lit(last_date).cast("date")))
+    first, last = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
+    days = F.explode(F.when(first <= last, F.sequence(first, last)))  # else it would count down
     return symbols.select("symbol", F.lit(interval).alias("interval"), days.alias("trade_date"))
 
 
