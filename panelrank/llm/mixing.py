@@ -17,6 +17,8 @@ from panelrank.session import work_root
 
 #: Documents whose running token count one task takes, on average.
 SLICE_ROWS = 4096
+#: Tasks that the documents of one leaf are spread over to learn its share.
+LEAF_PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -72,7 +74,10 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
         (F.col("granted") + 1e-6).alias("granted"), "total", F.ceil(F.col("rows") / SLICE_ROWS).alias("slices"))
     # A leaf's order is cut into slices, so that its running count never needs one task for all its documents.
     place = F.xxhash64("doc_id", "whole", F.lit(seed)).bitwiseAND((1 << 52) - 1) / float(1 << 52)
-    placed = (sizes.join(shares, levels)
+    # Many documents can share a leaf; its shares are repeated so that they meet them in many tasks.
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(LEAF_PARTS)).cast("int")
+    shares = shares.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LEAF_PARTS - 1))))
+    placed = (sizes.withColumn("part", part).join(shares, [*levels, "part"])
               .withColumn("place", place).withColumn("slice", F.floor(F.col("place") * F.col("slices"))))
     before = Window.partitionBy(*levels).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy(*levels, "slice").agg(F.sum("tokens").alias("tokens"))
