@@ -7,6 +7,8 @@ Curves are cumulative sums (not compounded) with no fees or slippage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,3 +185,24 @@ def ndcg_at(scored: DataFrame, ks=(1, 2, 3, 4, 5), by: tuple[str, ...] = ()) ->
         .groupBy(*by, F.col("_r.k").alias("k"))
         .agg(F.avg("_r.v").alias("ndcg"), F.count(F.lit(1)).alias("n_groups"))
     )
+
+
+def rank_correlation(features: DataFrame, names: Sequence[str], value: str = "forward_return") -> DataFrame:
+    """Rank correlation of each named feature with ``value`` per split and open_time, null where it has none.
+
+    Ties share their mean rank.  Ranks are doubled, so they are whole numbers, and
+    all sums are exact.
+    """
+    pairs = features.select("split", "open_time", F.col(value).alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("x")) for n in names])).alias("f"))
+    known = pairs.select("split", "open_time", "f.feature", "f.x", "y").where("x IS NOT NULL AND y IS NOT NULL")
+
+    def doubled_rank(c: str):
+        order = Window.partitionBy("split", "open_time", "feature").orderBy(c)
+        return 2 * F.rank().over(order).cast("long") + F.count("*").over(order.rangeBetween(0, 0)) - 1
+
+    ranked = known.select("split", "open_time", "feature", doubled_rank("x").alias("a"), doubled_rank("y").alias("b"))
+    sums = ranked.groupBy("split", "open_time", "feature").agg(
+        F.count("*").alias("n"), *[F.sum(F.expr(e)).alias(f"s{k}") for k, e in enumerate(("a", "b", "a * b", "a * a", "b * b"))])
+    spread = F.sqrt((F.expr("n * s3 - s0 * s0")).cast("double")) * F.sqrt((F.expr("n * s4 - s1 * s1")).cast("double"))
+    return sums.select("split", "open_time", "feature", F.try_divide(F.expr("n * s2 - s0 * s1").cast("double"), spread).alias("corr"))

@@ -27,8 +27,9 @@ def reversal_score() -> Column:
     return F.lit(0.0) - F.coalesce(F.col("past_return"), F.lit(0.0))
 
 
-def with_score(features: DataFrame, score: Column | None = None) -> DataFrame:
-    return features.withColumn("score", reversal_score() if score is None else score)
+def with_score(features: DataFrame, model=None) -> DataFrame:
+    """Add the ``score`` that a trained ranker gives, or the reversal score without one."""
+    return features.withColumn("score", reversal_score()) if model is None else model.transform(features)
 
 
 def predict_rank(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

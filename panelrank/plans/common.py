@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,23 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
-def bar_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.load_bar_panel(kline_rows(spark, data_dir))
+def bar_panel(spark: SparkSession, data_dir: str, first_day: dt.date | None = None) -> DataFrame:
+    """The clean bar panel, from trade date ``first_day`` on.
+
+    The bound is one on the raw bar time, so the scan skips the files and row groups before it.
+    """
+    rows = kline_rows(spark, data_dir)
+    if first_day is not None:
+        start = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc) - dt.timedelta(hours=3)
+        rows = rows.where(F.col("open_time") >= int(start.timestamp()) * 1000)
+    return K.load_bar_panel(rows)
+
+
+def model_features(panel: DataFrame, model=None, by=()) -> DataFrame:
+    """The feature panel with the symbol codes of ``model``, or codes of its own without one."""
+    if model is None:
+        return FE.build_feature_panel(panel, by)
+    return FE.build_feature_panel(panel, by, model.codes_frame(panel.sparkSession), model.unseen_code)
 
 
 def bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +75,9 @@ class RankedSplits:
 
 
 def ranked_splits(panel: DataFrame, keys: DataFrame, bounds: dict | None = None,
-                  n: int | None = None) -> RankedSplits:
-    """Split the panel, compute features per split, score with the reversal score
-    and rank per (split, interval, open_time).  ``keys`` (see :func:`bar_keys`)
+                  n: int | None = None, model=None) -> RankedSplits:
+    """Split the panel, compute features per split, score with ``model`` (or the
+    reversal score) and rank per (split, interval, open_time).  ``keys`` (see :func:`bar_keys`)
     supplies N and the default split bounds."""
     if n is None or bounds is None:
         n_symbols, stats = FE.time_stats(keys)
@@ -69,6 +85,6 @@ def ranked_splits(panel: DataFrame, keys: DataFrame, bounds: dict | None = None,
         if bounds is None:
             bounds = FE.default_split_bounds(keys, stats=stats)
     split = FE.time_split(panel, bounds)
-    feats = FE.build_feature_panel(split, by=["split"])
-    ranked = SG.predict_rank(SG.with_score(feats), by=["split"])
+    feats = model_features(split, model, ["split"])
+    ranked = SG.predict_rank(SG.with_score(feats, model), by=["split"])
     return RankedSplits(ranked, n)

@@ -23,7 +23,7 @@ from panelrank.plans.responses import trade_date_of
 from panelrank.session import new_work_dir
 from panelrank.sources import bar_store as BS
 from panelrank.sources import responses as RS
-from panelrank.sources.sinks import replace_partitions
+from panelrank.sources.sinks import replace_cycle, replace_partitions
 
 DECISION_COLUMNS = ["decided_at", "available_list", "long_list", "short_list"]
 
@@ -69,7 +69,7 @@ def read_decisions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, paths: CyclePaths,
-              upsert: bool = True) -> DataFrame:
+              upsert: bool = True, model=None) -> DataFrame:
     """Run one cycle at ``as_of`` over ``responses`` (only those fetched by then count)."""
     seen = responses.where(F.col("fetched_at") <= F.lit(as_of))
     today = trade_date_of(as_of)
@@ -90,20 +90,20 @@ def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, pat
                 .where(F.col("open_time") <= F.lit(as_of)).drop("fetched_at"))
     universe = RS.symbol_universe(seen, as_of)
     n = universe.count()
-    signals = live_signals(bars, n).checkpoint()
+    signals = live_signals(bars, n, model=model).checkpoint()
     held = OR.held_assets(RS.decode_balances(seen, as_of))
     key = cycle_key(as_of)
 
     newest_orders = RS.newest_per_symbol(seen, "activeOrders", as_of).select("response_id")
     open_orders = RS.decode_active_orders(seen.join(newest_orders, "response_id", "left_semi"))
     cancels = OR.cancel_intents(open_orders, universe)
-    replace_partitions(cancels.withColumn("cycle", F.lit(key)), paths.cancels, ["cycle"])
+    replace_cycle(cancels, paths.cancels, key)
 
     # Every candidate has a bar at the newest time, whose close is its last close.
     closes = signals.select("symbol", "close").distinct()
     intents = OR.order_intents(OR.cycle_candidates(signals, held), RS.decode_rules(seen, as_of), closes,
                                RS.decode_tickers(seen, as_of))
-    replace_partitions(intents.withColumn("cycle", F.lit(key)), paths.orders, ["cycle"])
+    replace_cycle(intents, paths.orders, key)
 
     decision = OR.decision_record(as_of, held, signals.where(F.col("leg") == "long"),
                                   signals.where(F.col("leg") == "short"))
@@ -111,19 +111,18 @@ def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, pat
     return spark.read.parquet(paths.decisions).where(F.col("cycle") == key).select(*DECISION_COLUMNS)
 
 
-def trading_cycle(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def trading_cycle(spark: SparkSession, data_dir: str, as_of=None, model=None) -> DataFrame:
     """One cycle at ``as_of`` (default: the newest ticker fetch); returns the decision row."""
     responses = C.api_responses(spark, data_dir)
     as_of = as_of if as_of is not None else C.newest_ticker_time(responses)
     paths = CyclePaths(new_work_dir(spark, "cycle"))
-    return run_cycle(spark, responses, as_of, paths)
+    return run_cycle(spark, responses, as_of, paths, model=model)
 
 
 def write_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision rows of every ticker cycle, appended to the log and read back.
 
-    Cycles run in time order over the responses fetched by then; the newest cycle
-    is then rerun, which replaces its row rather than adding one.
+    Cycles run in time order over the responses fetched by then.
     """
     responses = C.api_responses(spark, data_dir)
     times = [r["fetched_at"] for r in RS.usable(responses, "ticker").select("fetched_at").distinct()
@@ -131,8 +130,6 @@ def write_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = CyclePaths(new_work_dir(spark, "cycles"))
     for t in times:
         run_cycle(spark, responses, t, paths)
-    if times:
-        run_cycle(spark, responses, times[-1], paths)
     if not times:
         return spark.createDataFrame([], "log_date date, decided_at timestamp, available_list array<string>, "
                                          "long_list array<string>, short_list array<string>")

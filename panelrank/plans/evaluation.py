@@ -20,8 +20,8 @@ from panelrank.session import new_work_dir
 from panelrank.sources.sinks import replace_partitions
 
 
-def _ranked(spark: SparkSession, data_dir: str, bounds=None, n=None) -> C.RankedSplits:
-    return C.ranked_splits(C.bar_panel(spark, data_dir), C.bar_keys(spark, data_dir), bounds, n)
+def _ranked(spark: SparkSession, data_dir: str, bounds=None, n=None, model=None) -> C.RankedSplits:
+    return C.ranked_splits(C.bar_panel(spark, data_dir), C.bar_keys(spark, data_dir), bounds, n, model)
 
 
 # Ranked split panels with the reversal score (DuckDB).
@@ -76,10 +76,10 @@ SELECT interval, symbol, open_time, score,
 FROM scored"""
 
 
-def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_panel(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """Score and predicted rank of every row of the feature panel."""
-    feats = FE.build_feature_panel(C.bar_panel(spark, data_dir))
-    return SG.predict_rank(SG.with_score(feats)).select("symbol", "open_time", "score", "predict_rank")
+    feats = C.model_features(C.bar_panel(spark, data_dir), model)
+    return SG.predict_rank(SG.with_score(feats, model)).select("symbol", "open_time", "score", "predict_rank")
 
 
 SCORE_PANEL_SQL = f"""WITH {BAR_PANEL}, {feature_panel_cte('bar_panel')},
@@ -143,9 +143,9 @@ LONG_SHORT_SPREAD_SQL = f"WITH {LEGS} SELECT split, open_time, long_cum - short_
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str, bounds=None, n=None,
-                     long_theta: float = 0.5, short_theta: float = 0.5) -> DataFrame:
+                     long_theta: float = 0.5, short_theta: float = 0.5, model=None) -> DataFrame:
     """Long, short and spread curves of the ranking per split."""
-    r = _ranked(spark, data_dir, bounds, n)
+    r = _ranked(spark, data_dir, bounds, n, model)
     s = EV.long_short_spread(EV.cumulative_return(EV.leg_returns(r.ranked, r.n, long_theta, short_theta)))
     return s.select("split", "open_time", "long_cum", "short_cum", "spread")
 
@@ -305,9 +305,9 @@ SORT_PANEL_SQL = f"""SELECT row_number() OVER (ORDER BY open_time, symbol COLLAT
 FROM ({PREDICT_RANK_SQL}) ORDER BY position"""
 
 
-def validation_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean NDCG@1..5 of the reversal score on the validation split."""
-    r = _ranked(spark, data_dir)
+def validation_ndcg(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Mean NDCG@1..5 of the scores on the validation split."""
+    r = _ranked(spark, data_dir, model=model)
     valid = r.ranked.where(F.col("split") == "valid")
     return EV.ndcg_at(valid).select(F.col("k").cast("int").alias("k"), "ndcg", "n_groups")
 
@@ -327,3 +327,38 @@ g AS (
   FROM v, ks GROUP BY ALL
 )
 SELECT CAST(k AS INTEGER) AS k, avg(d / ideal) AS ndcg, count(*) AS n_groups FROM g GROUP BY k"""
+
+
+def feature_screening(spark: SparkSession, data_dir: str, bounds=None) -> DataFrame:
+    """How well each model input alone orders the symbols of a timestamp by their next-bar return, per split."""
+    bounds = bounds or FE.default_split_bounds(C.bar_keys(spark, data_dir))
+    feats = FE.build_feature_panel(FE.time_split(C.bar_panel(spark, data_dir), bounds), by=["split"])
+    found = EV.rank_correlation(feats, FE.FEATURES).groupBy("split", "feature").agg(
+        F.count("corr").alias("n_times"), F.avg("corr").alias("mean_corr"), F.stddev_samp("corr").alias("std_corr"))
+    every = spark.createDataFrame([(s, f) for s in bounds for f in FE.FEATURES], "split string, feature string")
+    return every.join(found, ["split", "feature"], "left").select(
+        "split", "feature", F.coalesce("n_times", F.lit(0)).cast("long").alias("n_times"), "mean_corr", "std_corr")
+
+
+FEATURE_SCREENING_SQL = f"""WITH {SPLIT_PANEL}, {feature_panel_cte('split_panel', ('split',))},
+inputs AS (
+  SELECT split, open_time, forward_return AS y, unnest([{', '.join(f"'{f}'" for f in FE.FEATURES)}]) AS feature,
+         unnest([{', '.join(f"CAST({f} AS DOUBLE)" for f in FE.FEATURES)}]) AS x
+  FROM features
+),
+ranked AS (
+  SELECT split, feature, open_time, x IS NOT NULL AND y IS NOT NULL AS known,
+         rank() OVER (PARTITION BY split, feature, open_time, known ORDER BY x)
+           + (count(*) OVER (PARTITION BY split, feature, open_time, known, x) - 1) / 2.0 AS a,
+         rank() OVER (PARTITION BY split, feature, open_time, known ORDER BY y)
+           + (count(*) OVER (PARTITION BY split, feature, open_time, known, y) - 1) / 2.0 AS b
+  FROM inputs
+),
+per_time AS (
+  SELECT split, feature, CASE WHEN min(a) FILTER (WHERE known) < max(a) FILTER (WHERE known)
+                               AND min(b) FILTER (WHERE known) < max(b) FILTER (WHERE known)
+                              THEN corr(a, b) FILTER (WHERE known) END AS c
+  FROM ranked GROUP BY split, feature, open_time
+)
+SELECT split, feature, count(c) AS n_times, avg(c) AS mean_corr, CASE WHEN count(c) > 1 THEN stddev_samp(c) END AS std_corr
+FROM per_time GROUP BY ALL"""

@@ -19,7 +19,7 @@ from panelrank.operators import signals as SG
 from panelrank.plans import common as C
 from panelrank.session import new_work_dir, work_root
 from panelrank.sources import responses as RS
-from panelrank.sources.sinks import replace_partitions
+from panelrank.sources.sinks import read_touched, replace_cycle
 
 
 def recent_panel(panel: DataFrame, newest_day=None, days: int = 2) -> DataFrame:
@@ -31,17 +31,28 @@ def recent_panel(panel: DataFrame, newest_day=None, days: int = 2) -> DataFrame:
     return panel.where(F.col("trade_date") > F.lit(newest_day - dt.timedelta(days=days)))
 
 
+def live_ranks(panel: DataFrame, days: int = 2, newest_day=None, model=None) -> DataFrame:
+    """Scores and their ranks at the newest timestamp of the panel's last ``days`` trade days.
+
+    Output: symbol, open_time, score, predict_rank, and the bar's close.
+    """
+    recent = recent_panel(panel, newest_day, days)
+    if model is None:
+        feats = FE.series_features(recent, sma_lengths=(), past=True, forward=False)
+    else:
+        feats = C.model_features(recent, model)
+    ranked = SG.predict_rank(SG.with_score(SG.latest_cross_section(feats), model))
+    return ranked.select("symbol", "open_time", "score", "predict_rank", "close")
+
+
 def live_signals(panel: DataFrame, n: int, long_theta: float = SG.LONG_THETA,
-                 short_theta: float = SG.SHORT_THETA, days: int = 2, newest_day=None) -> DataFrame:
-    """Long and short legs at the newest timestamp of the panel's last ``days`` trade days.
+                 short_theta: float = SG.SHORT_THETA, days: int = 2, newest_day=None, model=None) -> DataFrame:
+    """Long and short legs of :func:`live_ranks`.
 
     Output: symbol, open_time, predict_rank, leg, and the bar's close (the
     symbol's last close, since every selected symbol has a bar at that time).
     """
-    recent = recent_panel(panel, newest_day, days)
-    feats = FE.series_features(recent, sma_lengths=(), past=True, forward=False)
-    latest = SG.latest_cross_section(feats)
-    ranked = SG.predict_rank(SG.with_score(latest))
+    ranked = live_ranks(panel, days, newest_day, model)
     return SG.tag_legs(ranked, n, long_theta, short_theta).select(
         "symbol", "open_time", "predict_rank", "leg", "close")
 
@@ -54,23 +65,31 @@ def universe_and_newest_day(keys: DataFrame):
     return row["n"], row["d"]
 
 
-def live_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_panel(spark: SparkSession, data_dir: str, newest_day, days: int = 2) -> DataFrame:
+    """The bar panel of the last ``days`` trade days."""
+    return C.bar_panel(spark, data_dir, newest_day and newest_day - dt.timedelta(days=days - 1))
+
+
+def live_signals_job(spark: SparkSession, data_dir: str, n: int | None = None, long_theta: float = SG.LONG_THETA,
+                     short_theta: float = SG.SHORT_THETA, model=None) -> DataFrame:
     """Symbols to go long and to sell at the newest bar of the file panel."""
-    n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
-    return live_signals(C.bar_panel(spark, data_dir), n, newest_day=newest_day).drop("close")
+    symbols, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
+    return live_signals(live_panel(spark, data_dir, newest_day), symbols if n is None else n, long_theta, short_theta,
+                        newest_day=newest_day, model=model).drop("close")
 
 
 class CycleInputs:
     """Everything one cycle needs, at ``as_of``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of=None, model=None):
         self.responses = C.api_responses(spark, data_dir)
         self.as_of = as_of if as_of is not None else C.newest_ticker_time(self.responses)
         self.n, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
         # The signal table has at most one row per symbol and is read several
         # times (longs, shorts, closes): compute it once.
         work_root(spark)
-        self.signals = live_signals(C.bar_panel(spark, data_dir), self.n, newest_day=newest_day).checkpoint()
+        self.signals = live_signals(live_panel(spark, data_dir, newest_day), self.n, newest_day=newest_day,
+                                    model=model).checkpoint()
         self.held = OR.held_assets(RS.decode_balances(self.responses, self.as_of))
         self.rules = RS.decode_rules(self.responses, self.as_of)
         self.tickers = RS.decode_tickers(self.responses, self.as_of)
@@ -87,33 +106,33 @@ class CycleInputs:
         return OR.cycle_candidates(self.signals, self.held, rebuy_held)
 
 
-def buy_candidates(spark: SparkSession, data_dir: str, rebuy_held: bool = False) -> DataFrame:
+def buy_candidates(spark: SparkSession, data_dir: str, rebuy_held: bool = False, as_of=None) -> DataFrame:
     """Long symbols not held (all long symbols with ``rebuy_held``)."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     return OR.buy_candidates(x.longs(), x.held, rebuy_held)
 
 
-def sell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sell_candidates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Short symbols that are held."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     return OR.sell_candidates(x.shorts(), x.held)
 
 
-def attach_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_rules(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Tick size and minimum order size per candidate."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     return OR.attach_rules(x.candidates(), x.rules)
 
 
-def attach_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_prices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Last close and ticker last per candidate."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     return OR.attach_prices(x.candidates(), x.closes, x.tickers)
 
 
-def limit_price(spark: SparkSession, data_dir: str, ticks: int = OR.LIMIT_OFFSET_TICKS) -> DataFrame:
+def limit_price(spark: SparkSession, data_dir: str, ticks: int = OR.LIMIT_OFFSET_TICKS, as_of=None) -> DataFrame:
     """Limit price per candidate: 10 ticks through the last close, on the tick grid."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     c = OR.attach_prices(x.candidates(), x.closes, x.tickers).join(
         x.rules.select("symbol", "tick_size"), "symbol", "left")
     return c.select("symbol", "side", D.limit_price(F.col("side"), F.col("last_close"), F.col("tick_size"),
@@ -123,17 +142,19 @@ def limit_price(spark: SparkSession, data_dir: str, ticks: int = OR.LIMIT_OFFSET
 def write_cycle_table(df: DataFrame, path: str, as_of) -> DataFrame:
     """Write one cycle's rows under its own partition (a rerun replaces them) and read back."""
     key = as_of.strftime("%Y%m%dT%H%M%S%f")
-    replace_partitions(df.withColumn("cycle", F.lit(key)), path, ["cycle"])
-    return df.sparkSession.read.parquet(path).where(F.col("cycle") == key).drop("cycle")
+    replace_cycle(df, path, key)
+    schema = df.select("*", F.lit(key).alias("cycle")).schema
+    return read_touched(df.sparkSession, path, schema).where(F.col("cycle") == key).drop("cycle")
 
 
-def order_intents(spark: SparkSession, data_dir: str, rebuy_held: bool = False) -> DataFrame:
+def order_intents(spark: SparkSession, data_dir: str, rebuy_held: bool = False, as_of=None,
+                  ticks: int = OR.LIMIT_OFFSET_TICKS, notional: int = OR.ORDER_NOTIONAL_JPY) -> DataFrame:
     """Priced and sized limit-order intents of the current cycle, with a status.
 
     The intents are written to the cycle's order-intents table and read back.
     """
-    x = CycleInputs(spark, data_dir)
-    intents = OR.order_intents(x.candidates(rebuy_held), x.rules, x.closes, x.tickers)
+    x = CycleInputs(spark, data_dir, as_of)
+    intents = OR.order_intents(x.candidates(rebuy_held), x.rules, x.closes, x.tickers, ticks, notional)
     return write_cycle_table(intents, f"{new_work_dir(spark, 'orders')}/order_intents", x.as_of)
 
 
@@ -208,9 +229,9 @@ def latest_page(spark: SparkSession, data_dir: str, symbol: str | None = None, p
     return OR.latest_page(chosen, None, page, count)
 
 
-def decision_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_records(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One decision row: held, long and short symbol lists of the current cycle."""
-    x = CycleInputs(spark, data_dir)
+    x = CycleInputs(spark, data_dir, as_of)
     return OR.decision_record(x.as_of, x.held, x.longs(), x.shorts())
 
 

@@ -15,6 +15,7 @@ from panelrank.operators import evaluation as EV
 from panelrank.operators import features as FE
 from panelrank.operators import signals as SG
 from panelrank.plans import common as C
+from panelrank.plans.orders import live_panel, live_ranks, universe_and_newest_day
 from panelrank.session import new_work_dir, ship_package
 from panelrank.sources.sinks import replace_partitions
 
@@ -53,10 +54,11 @@ _TRAINED: dict[tuple, Trained] = {}
 def train_model(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, bounds=None) -> Trained:
     """Train on the training split and keep the validation split beside the model.
 
-    Training is deterministic, so a model trained in this application for the
-    same folder, rounds and bounds is reused.
+    Training is deterministic, so a model trained in this application on the
+    same rows, with the same rounds and bounds, is reused.
     """
-    key = (spark.sparkContext.applicationId, data_dir, rounds, repr(bounds))
+    rows = C.kline_rows(spark, data_dir).agg(F.count("*"), F.max("landed_at")).first()
+    key = (spark.sparkContext.applicationId, data_dir, tuple(rows), rounds, repr(bounds))
     if key in _TRAINED:
         return _TRAINED[key]
     train, valid, codes = split_features(spark, data_dir, bounds)
@@ -148,6 +150,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) ->
     return before.join(after, ["symbol", "open_time"])
 
 
+def ranker_scores_live(spark: SparkSession, data_dir: str, model_path: str | None = None, n: int | None = None,
+                       long_theta: float = SG.LONG_THETA, short_theta: float = SG.SHORT_THETA) -> DataFrame:
+    """Scores, ranks and legs that a saved ranker gives the newest cross-section.
+
+    Without ``model_path``, a ranker is trained and saved first.  A symbol in neither leg has none.
+    """
+    path = model_path or f"{train_model(spark, data_dir).out_dir}/model"
+    symbols, newest_day = universe_and_newest_day(C.bar_keys(spark, data_dir))
+    n = symbols if n is None else n
+    ranked = live_ranks(live_panel(spark, data_dir, newest_day), newest_day=newest_day, model=LambdaRankModel.load(spark, path))
+    leg = (F.when(F.col("predict_rank") > SG.cutoff(n, long_theta), "long")
+           .when(F.col("predict_rank") <= SG.cutoff(n, short_theta), "short"))
+    return ranked.select("symbol", "open_time", "score", "predict_rank", leg.alias("leg"))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Train on the first 80% of timestamps, score the rest, and report the held-out
     long-short curve and NDCG@5."""

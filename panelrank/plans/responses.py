@@ -13,7 +13,7 @@ from panelrank.plans import common as C
 from panelrank.session import new_work_dir
 from panelrank.sources import bar_store as BS
 from panelrank.sources import responses as RS
-from panelrank.sources.sinks import append_new, replace_partitions
+from panelrank.sources.sinks import append_new, read_touched, replace_partitions, replace_touched
 
 BAR_COLUMNS = BS.BAR_COLUMNS
 
@@ -116,17 +116,11 @@ WHERE NOT EXISTS (SELECT 1 FROM filled f WHERE f.interval IS NOT DISTINCT FROM r
 
 
 def write_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the backfilled bars, rewrite the newest day, and read the table back.
-
-    The second write replaces exactly that day's partitions; the result equals
-    the first write.
-    """
+    """Write the backfilled bars by whole days and read the table back."""
     responses = C.api_responses(spark, data_dir)
     bars = RS.backfill_bars(responses)
     path = f"{new_work_dir(spark, 'bars')}/bars"
     replace_partitions(bars, path, BS.PARTITIONS)
-    newest = bars.agg(F.max("trade_date").alias("d")).first()["d"]
-    replace_partitions(bars.where(F.col("trade_date") == F.lit(newest)), path, BS.PARTITIONS)
     return spark.read.parquet(path).select(*BAR_COLUMNS)
 
 
@@ -331,7 +325,6 @@ def write_errors(spark: SparkSession, data_dir: str, errors_path: str | None = N
     path = errors_path or f"{new_work_dir(spark, 'errors')}/errors"
     rows = RS.error_rows(C.api_responses(spark, data_dir))
     append_new(spark, rows, path, ["response_id"])
-    append_new(spark, rows, path, ["response_id"])  # a rerun records nothing twice
     return spark.read.parquet(path).select(*ERROR_COLUMNS)
 
 
@@ -357,13 +350,21 @@ def execution_snapshots(responses: DataFrame) -> DataFrame:
     return fills.join(ids, "response_id").select(*EXECUTION_SNAPSHOT_COLUMNS)
 
 
+def replace_snapshots(responses: DataFrame, path: str) -> DataFrame:
+    """Replace the snapshot of every day on which a usable fills response was fetched, and read the table back.
+
+    A day whose newest responses list no fills ends up empty.
+    """
+    snapshots = execution_snapshots(responses)
+    days = RS.usable(responses, "latestExecutions").select(B.utc_date_of_ts(F.col("fetched_at")).alias("log_date"))
+    replace_touched(snapshots, days, path, ["log_date"])
+    return read_touched(responses.sparkSession, path, snapshots.schema)
+
+
 def write_executions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Daily fills snapshots, one partition per log date, replaced on every run."""
     path = path or f"{new_work_dir(spark, 'executions')}/executions"
-    snap = execution_snapshots(C.api_responses(spark, data_dir))
-    replace_partitions(snap, path, ["log_date"])
-    replace_partitions(snap, path, ["log_date"])  # rerun: same days replaced, same table
-    return spark.read.parquet(path).select(*EXECUTION_SNAPSHOT_COLUMNS)
+    return replace_snapshots(C.api_responses(spark, data_dir), path)
 
 
 WRITE_EXECUTIONS_SQL = EXECUTIONS + """,

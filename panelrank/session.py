@@ -48,6 +48,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="panelrank-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

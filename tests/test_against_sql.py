@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from panelrank.plans import bars, evaluation, orders, responses
+from panelrank.plans import audits, bars, evaluation, orders, responses
 
 CASES = [
     (bars.load_bar_panel, bars.LOAD_BAR_PANEL_SQL),
@@ -28,6 +28,9 @@ CASES = [
     (orders.latest_page, orders.LATEST_PAGE_SQL),
     (responses.refresh_bars, responses.REFRESH_BARS_SQL),
     (responses.unfilled_days, responses.UNFILLED_DAYS_SQL),
+    (evaluation.feature_screening, evaluation.FEATURE_SCREENING_SQL),
+    (audits.bar_source_diff, audits.BAR_SOURCE_DIFF_SQL),
+    (audits.trading_pnl, audits.TRADING_PNL_SQL),
 ]
 
 
