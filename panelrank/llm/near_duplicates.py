@@ -172,7 +172,7 @@ def classes(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Each document's class: doc_id, class_id (its smallest doc_id), links (of its text to other texts).
+    """Each document's class: doc_id, class_id (its smallest doc_id), links (to other texts it was compared with).
 
     Equal texts share a class.  Texts without words are alike only if equal; a null
     text counts as empty.  Other columns are ignored, and repeated rows come out
