@@ -7,9 +7,9 @@ weighted Jaccard similarity of their runs.  Documents that agree in all four
 values of one of 16 bands are candidates, and the similarity itself decides.
 Links join documents to classes.
 
-Runs count as rare while less than a tenth of all documents hold them.  Beyond
-that their weight falls.  With a lower bound, the runs that a large group of near
-copies shares would weigh so little that the group falls apart over its edits.
+Runs count as rare while less than half of all documents hold them.  Beyond that
+their weight falls.  With a lower bound, the runs that a large group of near
+copies shares would weigh less than its edits, and the group would fall apart.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from panelrank.session import ship_package, work_root
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SIZE = 16, 4
 #: Share of all documents from which on a run counts as common.
-COMMON = 0.1
+COMMON = 0.5
 #: Document counts are kept by hash cell; runs that share one add less than a hundredth of COMMON for usual texts.
 CELLS, CHUNK = 1 << 19, 1 << 13
 #: Rows of the tables of random numbers; two rows, chosen by different bits, make the numbers of one run.

@@ -48,6 +48,15 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert near_duplicates.near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_hold_together_in_a_group_of_a_third_of_all_rows(spark):
+    base = some_words(1, 300, 10**6)
+    copies = [" ".join(f"edit{i}-{k}" if k in (40 + i, 130 + i, 220 + i) else w for k, w in enumerate(base)) for i in range(0, 60, 6)]
+    assert 0.8 < len(runs(copies[0]) & runs(copies[1])) / len(runs(copies[0]) | runs(copies[1])) < 0.87
+    texts = copies + [" ".join(some_words(k, 100, 10**6)) for k in range(2, 22)]
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(frame(spark, texts)).collect()}
+    assert got == {i: 0 if i < 10 else i for i in range(30)}
+
+
 def test_sampled_values_agree_as_often_as_the_similarity_says():
     common, rare = [" ".join(some_words(k, 700, 10**6)) for k in (1, 2)], np.ones(near_duplicates.CELLS, np.float32)
     texts = pa.array([common[0], common[0][:len(common[0]) * 3 // 4] + common[1][:900]])
