@@ -5,7 +5,9 @@ rare they are in the corpus.  Improved consistent weighted sampling draws 64
 values per document; two documents agree in each with a chance equal to the
 weighted Jaccard similarity of their runs.  Documents that agree in all four
 values of one of 16 bands are candidates, and the similarity itself decides.
-Links join documents to classes.
+Links join documents to classes.  Candidates are first compared with a few central
+ones of their band only; those that are in different classes after that are all
+compared with each other, so that no link between classes is missed.
 
 Runs count as rare while less than half of all documents hold them.  Beyond that
 their weight falls.  With a lower bound, the runs that a large group of near
@@ -14,7 +16,7 @@ copies shares would weigh less than its edits, and the group would fall apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ CELLS, CHUNK = 1 << 19, 1 << 13
 TABLE_ROWS = 1 << 14
 #: Documents of a bucket that all others are compared with.
 REPRESENTATIVES = 3
+#: Cells of a sketch, and documents of a bucket that one task compares with as many others, on average.
+SKETCH_CELLS, BLOCK_ROWS = 256, 1024
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
@@ -154,6 +158,69 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
+def sketches(column: pa.Array, rare: np.ndarray) -> pa.Array:
+    """The weights of each text's runs, summed by hash cell.
+
+    Two texts share at most the sum of the smaller values of their cells, so
+    sketches bound the similarity from above.
+    """
+    out = []
+    for start, end in words.slices(column):
+        runs, weights, at = weighted_runs(column.slice(start, end - start), rare)
+        cell = np.repeat(np.arange(end - start), np.diff(at)) * SKETCH_CELLS + runs.astype(np.int64) % SKETCH_CELLS
+        sums = np.bincount(cell, weights, (end - start) * SKETCH_CELLS).astype(np.float32)
+        out += [row.tobytes() for row in sums.reshape(-1, SKETCH_CELLS)]
+    return pa.array(out, pa.binary())
+
+
+def possible_pairs(block: pa.Table, similarity: float) -> pa.Table:
+    """Pairs (a < b) of a block's rows (id, class, side, sketch) whose sketches allow the similarity.
+
+    Only rows of different classes are paired, and of different sides if there are two.
+    """
+    ids, label, side = (block.column(c).to_numpy() for c in ("id", "class", "side"))
+    cells = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH_CELLS)
+    total = cells.sum(axis=1)
+    order = np.argsort(total, kind="stable")
+    ids, label, side, cells, total = (x[order] for x in (ids, label, side, cells, total))
+    two, least = side.min() != side.max(), similarity - 1e-4  # room for rounding
+    # What the lighter text weighs is the most that both can share.
+    ends = np.searchsorted(total, total / least, "right")
+    found = [np.empty((0, 2), np.int64)]
+    for i, end in enumerate(ends):
+        others = np.arange(i + 1, end)
+        others = others[(label[others] != label[i]) & ((side[others] != side[i]) | (not two))]
+        if len(others):
+            common = np.minimum(cells[others], cells[i]).sum(axis=1)
+            others = others[common >= least * (total[others] + total[i] - common)]
+            found.append(np.stack((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])), axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def remaining_pairs(banded: DataFrame, labels: DataFrame, sketched: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """All pairs (a < b) that share a bucket of ``banded`` (id, key), are in different classes and can be similar.
+
+    ``labels`` (id, label) has the classes of linked ids; others are their own.
+    ``sketched`` adds the sketch to rows that have an id.  A bucket's largest class
+    is only compared with the rest, and both are dealt to blocks, so that no task
+    holds a whole bucket.
+    """
+    known = banded.join(labels, "id", "left").select("id", "key", F.coalesce("label", "id").alias("class"))
+    mixed = (known.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
+             .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("all")).where("main.size < all and all > 2"))
+    blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+    members = known.join(mixed, "key").select(
+        "id", "key", "class", (F.col("class") == F.col("main.class")).alias("in_main"),
+        blocks(F.col("all") - F.col("main.size")).alias("rest"), blocks(F.col("main.size")).alias("most")).checkpoint()
+    own = F.when(F.col("in_main"), F.col("rest") + F.pmod(F.xxhash64("id"), "most")).otherwise(F.pmod(F.xxhash64("id"), "rest")).cast("int")
+    against = F.sequence(F.lit(0), F.when(F.col("in_main"), F.col("rest")).otherwise(F.col("rest") + F.col("most")) - 1)
+    dealt = (members.join(sketched(members.select("id").distinct()), "id").withColumn("side", own)
+             .select("id", "key", "class", "side", "sketch", F.explode(against).alias("other"))
+             .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
+    return (dealt.groupBy("key", "low", "high").applyInArrow(lambda block: possible_pairs(block, similarity), "a long, b long").distinct())
+
+
 def classes(links: DataFrame) -> DataFrame:
     """``id`` and the smallest id that ``links`` (a, b) connect it with, for all linked ids."""
     work_root(links.sparkSession)
@@ -199,16 +266,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copy = F.unhex(F.md5(F.col("text").cast("binary"))).alias("copy")
     marked = map_texts(whole.withColumn("copy", copy), "keys array<long>", make_keys, keep="doc_id,copy").checkpoint()
     originals = marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    pairs = candidate_pairs(originals.select("id", F.explode("keys").alias("key")))
+    banded = originals.select("id", F.explode("keys").alias("key"))
 
     text_of = lambda name: whole.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    compared = map_texts(pairs.join(text_of("a"), "a").join(text_of("b"), "b"), "similarity double",
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return map_texts(pairs.join(text_of("a"), "a").join(text_of("b"), "b"), "similarity double",
                          lambda: lambda a, b: [pa.array(similarities(a, b, rare.value))],
-                         keep="a,b", inputs=("a_text", "b_text"))
-    links = compared.where(F.col("similarity") >= similarity).select("a", "b").distinct().checkpoint()
+                         keep="a,b", inputs=("a_text", "b_text")).distinct().checkpoint()
+
+    def sketched(ids: DataFrame) -> DataFrame:
+        return map_texts(text_of("id").join(ids, "id", "left_semi"), "sketch binary",
+                         lambda: lambda column: [sketches(column, rare.value)], keep="id", inputs=("id_text",))
+
+    similar = F.col("similarity") >= similarity
+    compared = compare(candidate_pairs(banded))
+    first = classes(compared.where(similar)).checkpoint()
+    rest = compare(remaining_pairs(banded, first, sketched, similarity).join(compared, ["a", "b"], "left_anti")).where(similar)
+    links = compared.where(similar).union(rest).select("a", "b")
+    # The rest joins whole classes, each known by its smallest id.
+    label_of = lambda name: first.select(F.col("id").alias(name), F.col("label").alias(f"{name}_label"))
+    between = rest.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(
+        F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b"))
+    joined = classes(between).toDF("class", "lowest")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    known = (originals.select("copy", "id").join(classes(links), "id", "left").join(degree, "id", "left")
-             .select("copy", F.coalesce("label", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
+    labels = (originals.select("id").join(first, "id", "left").select("id", F.coalesce("label", "id").alias("class"))
+              .join(joined, "class", "left").select("id", F.coalesce("lowest", "class").alias("label")))
+    known = (originals.select("copy", "id").join(labels, "id").join(degree, "id", "left")
+             .select("copy", F.col("label").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
     return marked.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "links")
 
 

@@ -57,6 +57,15 @@ def test_near_copies_hold_together_in_a_group_of_a_third_of_all_rows(spark):
     assert got == {i: 0 if i < 10 else i for i in range(30)}
 
 
+def test_all_documents_of_a_bucket_meet_across_classes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    passage = some_words(1, 150, 10**6)
+    texts = [" ".join(passage + some_words(k // 2 + 2, 150, 10**6) + [f"end{k}"]) for k in range(40)]  # near copies in twos
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda least: np.zeros((len(least), 1), np.int64))  # one bucket for all
+    got = {r.doc_id: (r.class_id, r.links) for r in near_duplicates.near_duplicates(frame(spark, texts)).collect()}
+    assert got == {i: (i // 2 * 2, 1) for i in range(40)}
+
+
 def test_sampled_values_agree_as_often_as_the_similarity_says():
     common, rare = [" ".join(some_words(k, 700, 10**6)) for k in (1, 2)], np.ones(near_duplicates.CELLS, np.float32)
     texts = pa.array([common[0], common[0][:len(common[0]) * 3 // 4] + common[1][:900]])
