@@ -1,7 +1,7 @@
 """Finds credentials in texts and tells copied examples from live ones by who uses them.
 
 A value that many owners have is an example from some manual; one that a single
-owner has, and that looks random, is probably live.  So the scan first finds all
+owner has, and that doesn't look like a word, is probably live.  So the scan first finds all
 candidates, then counts over the whole corpus in how many repositories and with
 how many owners each value occurs.
 """
@@ -72,12 +72,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  repository_col: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Candidates with the SHA-256 of their value instead of it, its spread over the corpus, and ``live``.
 
-    ``live`` marks values that fewer than ``example_owners`` owners have and that
-    mix letters with digits.  Issuer formats are listed only where live.  A null
-    owner or repository counts as none.
+    ``live`` marks values that fewer than ``example_owners`` owners have; assigned
+    ones, which can be plain words, must also mix letters with digits.  Issuer
+    formats are listed only where live.  A null owner or repository counts as none.
     """
     found = (find_candidates(docs, id_col, text_col, owner_col, repository_col)
-             .withColumn("random", F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+             .withColumn("random", (F.col("kind") != "assign") | (F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")))
              .withColumn("value", F.sha2(F.col("value").cast("binary"), 256)))
     work_root(docs.sparkSession)
     found = found.checkpoint()  # few rows from a costly scan that is used twice

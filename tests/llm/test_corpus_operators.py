@@ -165,6 +165,12 @@ def test_secrets_are_found_in_place_and_examples_told_apart(spark):
     assert masked[0] == "é [SECRET]' [SECRET]" and masked[1] == copied and masked[5] is None
 
 
+def test_keys_without_digits_are_live_where_their_format_names_them(spark):
+    # All of these credentials are made up.
+    docs = frame(spark, ["AKIA" + "QWERTZUI" * 2, "ghp_" + "abcdefghi" * 4, "password = correcthorse"])
+    assert [r.text for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == ["[SECRET]", "[SECRET]", "password = correcthorse"]
+
+
 def test_tokens_are_shared_out_between_sections(spark):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b"abc"]
     docs = frame(spark, ["abc é", "abcx", None]).withColumn("sizes", F.when(F.col("doc_id") == 0, F.array(F.lit(2), F.lit(3)))
