@@ -58,8 +58,8 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
     """How many ``copies`` of each document the mixture holds: doc_id, levels, tokens, copies (0 if none).
 
     The budget is ``share`` of all tokens.  A null level counts as an empty name.
-    A document is taken only if it fits whole, so a leaf can stay short of its
-    share by less than one document.  Empty documents come with every whole epoch
+    Every document that starts before the end of its leaf's share is taken whole, so
+    a leaf can exceed its share by less than one document.  Empty documents come with every whole epoch
     and with the part of the last before its end.  Repeated rows count as
     documents of their own.
     """
@@ -84,7 +84,9 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]
                .select(*levels, "slice", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset")))
     within = Window.partitionBy(*levels, "slice").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.col("offset") + F.sum("tokens").over(within)
-    fits = reached <= F.col("granted") - F.col("whole") * F.col("total")
+    # ``granted`` is rounded up a little; a share that ends with a whole epoch has no room for more.
+    room = F.col("granted") - F.col("whole") * F.col("total") - 2e-6
+    fits = (reached - F.col("tokens") < room) | (F.col("total") == 0)
     return placed.join(offsets, [*levels, "slice"]).select(
         "doc_id", *levels, "tokens", (F.col("whole") + F.when(fits & (F.col("whole") < epochs), 1).otherwise(0)).cast("int").alias("copies"))
 

@@ -109,11 +109,18 @@ def test_mixture_fills_shares_with_whole_epochs_and_a_prefix(spark):
     docs = frame(spark, texts, lambda i: "big" if i < 300 else "small" if i < 320 else None)
     rows = mixing.mix(docs, ["source"], share=0.1, epochs=3).collect()
     used = {s: sum(r.tokens * r.copies for r in rows if r.source == s) for s in ("big", "small")}
-    assert len(rows) == len(texts) and used["big"] in range(58, 63) and used["small"] in range(60, 64)
+    assert len(rows) == len(texts) and used["big"] in range(62, 66) and used["small"] in range(60, 64)
     assert {r.copies for r in rows if r.source == "small"} == {1, 2}
     assert mixing.mix(docs.limit(0), ["source"]).count() == 0
 
 
+def test_a_long_document_does_not_empty_its_leaf(spark):
+    docs = frame(spark, ["a " * 999 + "a"] + ["a b"] * 50, lambda i: "one")
+    for seed in range(4):
+        used = sum(r.tokens * r.copies for r in mixing.mix(docs, ["source"], share=0.5, epochs=1, seed=seed).collect())
+        assert 550 <= used < 1550
+
+
 def labelled(spark, bad, good, label):
     texts = [bad(i) if i % 4 == 0 else good(i) for i in range(600)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0) if label == "toxic" else int(i % 4 > 0)) for i in range(600)] + [(3, None)],
