@@ -40,6 +40,15 @@ def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+#: Name of the column that ``with_key`` adds.
+ROW_KEY = "_row_key"
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds a key made of id and text, never null, to find rows again whose ids are null or shared by different texts."""
+    return docs.withColumn(ROW_KEY, F.shiftrightunsigned(F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"), 1))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``most`` labelled documents outside the held-out fold.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrank.llm.common import read
+from panelrank.llm.common import ROW_KEY, read, with_key
 from panelrank.session import work_root
 
 #: Documents whose running token count one task takes, on average.
@@ -102,8 +102,9 @@ def trim_sources(docs: DataFrame, share: float = 0.8) -> DataFrame:
 
     Sources that hold less than an even part stay whole; the largest give way.
     """
-    chosen = mix(docs, ["lang", "source"], share=share, epochs=1).where("copies > 0").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    keyed = with_key(docs)
+    chosen = mix(keyed, ["lang", "source"], share=share, epochs=1, id_col=ROW_KEY).where("copies > 0").select(F.col("doc_id").alias(ROW_KEY))
+    return keyed.join(chosen.distinct(), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm import words
-from panelrank.llm.common import map_texts, read, texts
+from panelrank.llm.common import ROW_KEY, map_texts, read, texts, with_key
 from panelrank.session import ship_package, work_root
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -283,7 +283,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     compared = compare(candidate_pairs(banded))
     first = classes(compared.where(similar)).checkpoint()
     rest = compare(remaining_pairs(banded, first, sketched, similarity).join(compared, ["a", "b"], "left_anti")).where(similar)
-    links = compared.where(similar).union(rest).select("a", "b")
+    links = compared.where(similar).union(rest).select("a", "b").distinct()
     # The rest joins whole classes, each known by its smallest id.
     label_of = lambda name: first.select(F.col("id").alias(name), F.col("label").alias(f"{name}_label"))
     between = rest.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(
@@ -292,15 +292,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     labels = (originals.select("id").join(first, "id", "left").select("id", F.coalesce("label", "id").alias("class"))
               .join(joined, "class", "left").select("id", F.coalesce("lowest", "class").alias("label")))
-    known = (originals.select("copy", "id").join(labels, "id").join(degree, "id", "left")
+    known = (originals.select("copy", "id").join(labels, "id", "left").join(degree, "id", "left")
              .select("copy", F.col("label").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
     return marked.select("doc_id", "copy").join(known, "copy").select("doc_id", "class_id", "links")
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each class, with all columns."""
-    others = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each class, with all columns.
+
+    A null id counts as the largest.  Different texts may share an id; of rows that
+    repeat both, one stays.
+    """
+    keyed = with_key(docs)
+    found = near_duplicates(keyed, ROW_KEY).groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.min("class_id").alias("class"), F.count("*").alias("rows"))
+    ids = keyed.groupBy(ROW_KEY).agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", ROW_KEY, "rows")).alias("first")
+    kept = found.join(ids, ROW_KEY).groupBy("class").agg(first).select(f"first.{ROW_KEY}", "first.rows").checkpoint()
+    once = keyed.join(kept.where("rows = 1"), ROW_KEY, "left_semi")
+    repeated = keyed.join(kept.where("rows > 1"), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])
+    return once.union(repeated).select(docs.columns)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrank.llm.common import read
+from panelrank.llm.common import ROW_KEY, read, with_key
 from panelrank.session import work_root
 
 #: Kind, pattern, group that holds the value, its least length. The kinds' order breaks ties between spans.
@@ -111,7 +111,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with their live secrets replaced by ``mask``, columns as before; examples that many owners share stay."""
-    spans = (find_secrets(docs).where("live").groupBy("doc_id")
+    keyed = with_key(docs)
+    spans = (find_secrets(keyed, ROW_KEY).where("live").groupBy(F.col("doc_id").alias(ROW_KEY))
              .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
     # Where spans overlap, each starts no earlier than the furthest end before it.
     cut = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), lambda done, s: F.when(
@@ -121,4 +122,4 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             ).otherwise(F.lit(""))).alias("text"))))
     masked = F.concat(cut["text"], F.substring("text", (cut["at"] + 1).cast("int"), F.char_length("text")))
     text = F.when(F.col("spans").isNotNull(), masked).otherwise(F.col("text"))
-    return docs.join(spans, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    return keyed.join(spans, ROW_KEY, "left").withColumn("text", text).select(docs.columns)

@@ -178,6 +178,18 @@ def test_keys_without_digits_are_live_where_their_format_names_them(spark):
     assert [r.text for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()] == ["[SECRET]", "[SECRET]", "password = correcthorse"]
 
 
+def test_null_and_repeated_ids_keep_their_documents(spark):
+    # The credentials are made up.
+    secret, other, third = "password = hunter2hunter2", " ".join(some_words(1, 50)), " ".join(some_words(2, 50))
+    rows = [(None, secret), (None, other), (None, other), (1, third), (1, "x " + secret[:-1]), (2, third)]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x", "y") for i, t in rows], DOC)
+    texts = lambda found: sorted((r.doc_id or 0, r.text) for r in found.collect())
+    assert texts(near_duplicates.keep_one(docs)) == sorted([(0, secret), (0, other), (1, third), (1, "x " + secret[:-1])])
+    assert texts(secret_scan.mask_secrets(docs)) == sorted(
+        [(0, "[SECRET]"), (0, other), (0, other), (1, third), (1, "x [SECRET]"), (2, third)])
+    assert mixing.trim_sources(docs, share=1.0).count() == 6
+
+
 def test_tokens_are_shared_out_between_sections(spark):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b"abc"]
     docs = frame(spark, ["abc é", "abcx", None]).withColumn("sizes", F.when(F.col("doc_id") == 0, F.array(F.lit(2), F.lit(3)))
