@@ -2,7 +2,7 @@
 
 Vectors are dealt to shards, and every shard builds a ball tree: a node knows the
 centre and radius of its vectors, which bound the inner product of any of them
-with a query.  A block of queries goes down the tree together, to the node with
+with a query.  Trees are built once and queries come to them.  A batch of queries goes down a tree together, to the node with
 the larger bound first, and leaves out nodes that can't beat a query's k-th best
 score.  Each query first searches one shard; the k-th score found there is
 shared with all others, which so start with a bound.
@@ -16,12 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.llm.common import read
-from panelrank.session import ship_package, work_root
+from panelrank.llm.shards import deal, matrix
 
-#: Vectors per shard and queries per block, on average: what one task holds.
-SHARD_ROWS, BLOCK_ROWS = 8192, 2048
 LEAF_ROWS = 256
-_FOUND = "query_id long, vec_id long, score double"
 
 
 class BallTree:
@@ -71,55 +68,30 @@ class BallTree:
         return scores, rows
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    column = table.column("vector").combine_chunks()
-    return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 0))
-
-
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Every query's ``k`` highest inner products with other rows: query_id, rank, vec_id, score (double).
 
-    Vectors that are null or empty, or hold nulls or non-finite numbers, take no
-    part.  Only vectors of equal length are compared.  A query with fewer
-    candidates gets all of them, and none if there are none.  Whole numbers are
+    Rows without an id, and vectors that are null or empty, or hold nulls or non-finite numbers, take no
+    part; rows that share an id count once (see ``shards.deal``).  Only vectors of equal length are compared.  A
+    query with fewer candidates gets all of them, and none if there are none.  Whole numbers are
     exact up to 2**53.
     """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    work_root(spark)
-    vector = F.col("vector")
-    sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = (vectors.withColumn("asked", F.coalesce(is_query, F.lit(False)))
-            .select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), "asked")
-            .where(vector.isNotNull() & (F.size(vector) > 0) & sound).withColumn("size", F.size(vector)))
-    many = rows.agg(F.count("*"), F.count_if("asked")).first()
-    shards, blocks = (max(1, -(-n // most)) for n, most in zip(many, (SHARD_ROWS, BLOCK_ROWS)))
-    own = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = rows.where("asked").withColumn("block", own(blocks, 1)).select(
-        "id", "vector", "size", "block").toDF("id", "vector", "size", "block")
-    stored = rows.withColumn("shard", own(shards, 0)).withColumn("block", every(blocks))
-
-    def search(part: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        if len(part) and len(asked):
-            tree, ids = BallTree(part.column("id").to_numpy(), _matrix(part)), asked.column("id").to_numpy()
-            scores, at = tree.search(ids, _matrix(asked), asked.column("floor").to_numpy(), k)
-            there = np.isfinite(scores)
-            found = [np.repeat(ids, there.sum(axis=1)), tree.ids[at[there]], scores[there]]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
-
-    def against(asked: DataFrame) -> DataFrame:
-        keys = ["size", "shard", "block"]
-        asked = asked.select([F.col(c).alias(c) for c in asked.columns])  # columns of its own, apart from those of ``stored``
-        return stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, _FOUND)
-
+    shards = deal(vectors, is_query, id_col, vector_col, lambda rows: {"tree": BallTree(rows["id"], rows["vector"])})
+    queries = shards.queries()
+
+    def search(content: dict, asked: pa.RecordBatch) -> dict[str, np.ndarray]:
+        ids, tree = asked.column("id").to_numpy(), content["tree"]
+        scores, at = tree.search(ids, matrix(asked.column("vector")), asked.column("floor").to_numpy(), k)
+        there = np.isfinite(scores)
+        return {"query": np.repeat(ids, there.sum(axis=1)), "found": tree.ids[at[there]], "score": scores[there]}
+
+    found = "query_id long, vec_id long, score double"
+    nothing = F.lit(float("-inf"))
+    first = shards.ask(queries.withColumn("floor", nothing), search, found, one_shard=F.xxhash64("id", F.lit(2)))
+    known = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+    asked = queries.join(known, "id", "left").withColumn("floor", F.coalesce("floor", nothing))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = against(queries.withColumn("floor", F.lit(float("-inf"))).withColumn("shard", own(shards, 2)))
-    known = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-    asked = (queries.join(known, queries["id"] == known["query_id"], "left").drop("query_id")
-             .withColumn("floor", F.coalesce("floor", F.lit(float("-inf")))).withColumn("shard", every(shards)))
-    return (against(asked).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (shards.ask(asked, search, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
