@@ -4,6 +4,8 @@ import base64
 import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -42,7 +44,16 @@ def test_early_emission_changes_nothing():
 
 def test_characters_split_between_blocks_are_decoded_once():
     ids = LIBRARY.encode_ordinary("naïve 日本 🙂")
-    assert "".join(bpe.decode_stream(VOCABULARY, ([i] for i in ids))) == "naïve 日本 🙂"
+    assert "".join(bpe.decode_stream(bpe.Ragged.of(VOCABULARY, np.uint8), (np.array([i]) for i in ids))) == "naïve 日本 🙂"
+
+
+def test_batches_mix_texts_of_every_kind():
+    texts = ODD * 2 + ["word " * 9 + "x" * 500 + " word"]
+    assert ENCODER.encode_batch(pa.array(texts)).to_pylist() == [LIBRARY.encode_ordinary(t) for t in texts]
+    assert ENCODER.encode_batch(pa.array(["-", *texts, "-"])[1:-1]).to_pylist() == [LIBRARY.encode_ordinary(t) for t in texts]
+    own = bpe.Encoder(VOCABULARY, r"\w+|\W+")
+    expected = tiktoken.Encoding("words", pat_str=r"\w+|\W+", mergeable_ranks=RANKS, special_tokens={})
+    assert own.encode_batch(pa.array(["a b,c  d", ""])).to_pylist() == [expected.encode_ordinary(t) for t in ("a b,c  d", "")]
 
 
 def test_documents_round_trip(spark):
