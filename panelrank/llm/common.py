@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,9 +63,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     return docs.join(F.broadcast(known), "doc_id")
 
 
-def with_row(docs: DataFrame) -> DataFrame:
-    """``text`` (null: empty) beside the whole ``row``, so that new columns can't clash with the row's own."""
-    return docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+def as_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one ``row``, so that new columns can't clash with its own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def text_in(rows: pa.Array) -> pa.Array:
+    """The texts of ``as_rows``; null texts count as empty."""
+    return pc.fill_null(pc.struct_field(rows, "text"), "")
 
 
 def map_texts(docs: DataFrame, columns: str, make: Callable[[], Callable[..., list[pa.Array]]],

@@ -16,7 +16,7 @@ copies shares would weigh less than its edits, and the group would fall apart.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,10 @@ CELLS, CHUNK = 1 << 19, 1 << 13
 TABLE_ROWS = 1 << 14
 #: Documents of a bucket that all others are compared with.
 REPRESENTATIVES = 3
-#: Cells of a sketch, and documents of a bucket that one task compares with as many others, on average.
-SKETCH_CELLS, BLOCK_ROWS = 256, 1024
+#: Documents of a bucket that one task compares with as many others, on average.
+BLOCK_ROWS = 4096
+#: Size of the bitmap that picks the texts to compare; with far more ids than bits it lets all texts pass.
+FILTER_BITS = 1 << 27
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
@@ -158,67 +160,67 @@ def candidate_pairs(banded: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def sketches(column: pa.Array, rare: np.ndarray) -> pa.Array:
-    """The weights of each text's runs, summed by hash cell.
-
-    Two texts share at most the sum of the smaller values of their cells, so
-    sketches bound the similarity from above.
-    """
-    out = []
-    for start, end in words.slices(column):
-        runs, weights, at = weighted_runs(column.slice(start, end - start), rare)
-        cell = np.repeat(np.arange(end - start), np.diff(at)) * SKETCH_CELLS + runs.astype(np.int64) % SKETCH_CELLS
-        sums = np.bincount(cell, weights, (end - start) * SKETCH_CELLS).astype(np.float32)
-        out += [row.tobytes() for row in sums.reshape(-1, SKETCH_CELLS)]
-    return pa.array(out, pa.binary())
+def agreeing(similarity: float) -> int:
+    """How many sampled values two texts of this similarity share at least; fewer happen once in over a million pairs."""
+    many = BANDS * BAND_SIZE
+    return max(1, int(many * similarity - 5.4 * (many * similarity * (1 - similarity)) ** 0.5))
 
 
-def possible_pairs(block: pa.Table, similarity: float) -> pa.Table:
-    """Pairs (a < b) of a block's rows (id, class, side, sketch) whose sketches allow the similarity.
+def possible_pairs(block: pa.Table, least: int) -> pa.Table:
+    """Pairs (a < b) of a block's rows (id, class, side, sample) that share ``least`` sampled values or more.
 
     Only rows of different classes are paired, and of different sides if there are two.
     """
     ids, label, side = (block.column(c).to_numpy() for c in ("id", "class", "side"))
-    cells = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.float32).reshape(-1, SKETCH_CELLS)
-    total = cells.sum(axis=1)
-    order = np.argsort(total, kind="stable")
-    ids, label, side, cells, total = (x[order] for x in (ids, label, side, cells, total))
-    two, least = side.min() != side.max(), similarity - 1e-4  # room for rounding
-    # What the lighter text weighs is the most that both can share.
-    ends = np.searchsorted(total, total / least, "right")
+    samples = np.frombuffer(b"".join(block.column("sample").to_pylist()), np.uint8).reshape(len(ids), -1)
+    one, two = (np.flatnonzero(side == s) for s in (side.min(), side.max()))
     found = [np.empty((0, 2), np.int64)]
-    for i, end in enumerate(ends):
-        others = np.arange(i + 1, end)
-        others = others[(label[others] != label[i]) & ((side[others] != side[i]) | (not two))]
-        if len(others):
-            common = np.minimum(cells[others], cells[i]).sum(axis=1)
-            others = others[common >= least * (total[others] + total[i] - common)]
-            found.append(np.stack((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])), axis=1))
+    for k, i in enumerate(one):
+        others = two[k + 1:] if side.min() == side.max() else two
+        others = others[label[others] != label[i]]
+        others = others[(samples[others] == samples[i]).sum(axis=1) >= least]
+        found.append(np.stack((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])), axis=1))
     pairs = np.concatenate(found)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def remaining_pairs(banded: DataFrame, labels: DataFrame, sketched: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """All pairs (a < b) that share a bucket of ``banded`` (id, key), are in different classes and can be similar.
+def remaining_pairs(banded: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a < b) that share a bucket of ``banded`` (id, key, weight), are in different classes and can be similar.
 
-    ``labels`` (id, label) has the classes of linked ids; others are their own.
-    ``sketched`` adds the sketch to rows that have an id.  A bucket's largest class
-    is only compared with the rest, and both are dealt to blocks, so that no task
-    holds a whole bucket.
+    ``labels`` (id, label) has the classes of linked ids; others are their own.  ``samples`` has each id's ``sample``.
+
+    Similar texts weigh nearly the same, so a bucket is cut by weight into steps as wide as the similarity
+    allows, and only neighbouring steps meet.  A bucket's largest class is only compared with
+    the rest.  Steps are dealt to blocks, so that no task holds a whole bucket.
     """
-    known = banded.join(labels, "id", "left").select("id", "key", F.coalesce("label", "id").alias("class"))
+    step = F.floor(F.log("weight") / F.lit(-np.log(similarity - 1e-4))).cast("int")
+    known = banded.join(labels, "id", "left").select("id", "key", step.alias("step"), F.coalesce("label", "id").alias("class"))
     mixed = (known.groupBy("key", "class").agg(F.count("*").alias("size")).groupBy("key")
              .agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("all")).where("main.size < all and all > 2"))
-    blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
-    members = known.join(mixed, "key").select(
-        "id", "key", "class", (F.col("class") == F.col("main.class")).alias("in_main"),
-        blocks(F.col("all") - F.col("main.size")).alias("rest"), blocks(F.col("main.size")).alias("most")).checkpoint()
-    own = F.when(F.col("in_main"), F.col("rest") + F.pmod(F.xxhash64("id"), "most")).otherwise(F.pmod(F.xxhash64("id"), "rest")).cast("int")
-    against = F.sequence(F.lit(0), F.when(F.col("in_main"), F.col("rest")).otherwise(F.col("rest") + F.col("most")) - 1)
-    dealt = (members.join(sketched(members.select("id").distinct()), "id").withColumn("side", own)
-             .select("id", "key", "class", "side", "sketch", F.explode(against).alias("other"))
-             .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")))
-    return (dealt.groupBy("key", "low", "high").applyInArrow(lambda block: possible_pairs(block, similarity), "a long, b long").distinct())
+    members = known.join(mixed, "key").select("id", "key", "class", "step", (F.col("class") == F.col("main.class")).alias("in_main")).checkpoint()
+    parts = (members.groupBy("key", "step", "in_main").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+             .groupBy("key").agg(F.collect_list(F.struct("step", "in_main", "parts")).alias("all")))
+    near = F.filter("all", lambda u: (F.abs(u["step"] - F.col("step")) <= 1) & ~(u["in_main"] & F.col("in_main")))
+    unit = lambda step, in_main, part: F.struct(step.alias("step"), in_main.alias("in_main"), part.cast("int").alias("part"))
+    others = F.flatten(F.transform(near, lambda u: F.transform(F.sequence(F.lit(0), u["parts"] - 1), lambda p: unit(u["step"], u["in_main"], p))))
+    own_parts = F.filter("all", lambda u: (u["step"] == F.col("step")) & (u["in_main"] == F.col("in_main")))[0]["parts"]
+    own = unit(F.col("step"), F.col("in_main"), F.pmod(F.xxhash64("id"), own_parts))
+    dealt = (members.join(parts, "key").select("id", "key", "class", own.alias("own"), F.explode(others).alias("other"))
+             .join(samples, "id").select("id", "key", "class", "sample", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                                         (F.col("own") > F.col("other")).cast("int").alias("side")))
+    least = agreeing(similarity)
+    return dealt.groupBy("key", "low", "high").applyInArrow(lambda block: possible_pairs(block, least), "a long, b long").distinct()
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` (id, ...) whose id is among ``ids``, and a few others: a bitmap of fixed size tells them apart without a shuffle."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    bits = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, cast(at % 8 as int)) & 1") == 1
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket")
+    return found.withColumn("at", at).withColumn("byte", byte).where(is_set).select(rows.columns)
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -243,7 +245,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal texts share a class.  Texts without words are alike only if equal; a null
     text counts as empty.  Other columns are ignored, and repeated rows come out
-    as often as they occur.
+    as often as they occur.  Texts that share an id count as one document, which is similar to whatever any of them is
+    similar to.  Rows without an id take the class of equal texts that have one, or none.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -254,36 +257,46 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sampler = WeightedSampler()
 
         def keys(column: pa.Array) -> list[pa.Array]:
-            out = []
+            bands, samples, weights_of = [], [], []
             for start, end in words.slices(column):
                 runs, weights, at = weighted_runs(column.slice(start, end - start), rare.value)
-                found = band_keys(sampler.sample(runs, weights, at))
-                out += [row if some else None for row, some in zip(found, np.diff(at) > 0)]
-            return [pa.array(out, pa.list_(pa.int64()))]
+                least = sampler.sample(runs, weights, at)
+                some = np.diff(at) > 0
+                bands += [row if there else None for row, there in zip(band_keys(least), some)]
+                samples += [row.tobytes() for row in words.mix(least.view(np.uint32).astype(np.uint64)).astype(np.uint8)]
+                weights_of.append(np.bincount(np.repeat(np.arange(end - start), np.diff(at)), weights, end - start))
+            return [pa.array(bands, pa.list_(pa.int64())), pa.array(samples, pa.binary()), pa.array(np.concatenate([[], *weights_of]))]
 
         return keys
 
     copy = F.unhex(F.md5(F.col("text").cast("binary"))).alias("copy")
-    marked = map_texts(whole.withColumn("copy", copy), "keys array<long>", make_keys, keep="doc_id,copy").checkpoint()
-    originals = marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
-    banded = originals.select("id", F.explode("keys").alias("key"))
-
-    text_of = lambda name: whole.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
+    marked = map_texts(whole.withColumn("copy", copy), "keys array<long>, sample binary, weight double", make_keys, keep="doc_id,copy").checkpoint()
+    first_of = lambda c: F.first(c).alias(c)
+    originals = marked.groupBy("copy").agg(F.min("doc_id").alias("id"), *map(first_of, ("keys", "sample", "weight"))).checkpoint()
+    banded = originals.select("id", "weight", F.explode("keys").alias("key"))
+    samples = originals.select("id", "sample")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """Pairs that share enough sampled values to be similar."""
+        for name in ("a", "b"):
+            pairs = pairs.join(samples.select(F.col("id").alias(name), F.col("sample").alias(f"{name}_sample")), name)
+        return map_texts(pairs, "shared int", lambda: lambda a, b: [pa.array(np.array(
+            [np.count_nonzero(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8)) for x, y in zip(a.to_pylist(), b.to_pylist())], np.int32))],
+            keep="a,b", inputs=("a_sample", "b_sample")).where(F.col("shared") >= agreeing(similarity)).select("a", "b").checkpoint()
 
     def compare(pairs: DataFrame) -> DataFrame:
+        """The pairs whose texts are similar."""
+        named = with_ids(whole.select(F.col("doc_id").alias("id"), "text"), pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        text_of = lambda name: named.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
         return map_texts(pairs.join(text_of("a"), "a").join(text_of("b"), "b"), "similarity double",
                          lambda: lambda a, b: [pa.array(similarities(a, b, rare.value))],
-                         keep="a,b", inputs=("a_text", "b_text")).distinct().checkpoint()
-
-    def sketched(ids: DataFrame) -> DataFrame:
-        return map_texts(text_of("id").join(ids, "id", "left_semi"), "sketch binary",
-                         lambda: lambda column: [sketches(column, rare.value)], keep="id", inputs=("id_text",))
+                         keep="a,b", inputs=("a_text", "b_text")).where(F.col("similarity") >= similarity).select("a", "b").distinct().checkpoint()
 
-    similar = F.col("similarity") >= similarity
-    compared = compare(candidate_pairs(banded))
-    first = classes(compared.where(similar)).checkpoint()
-    rest = compare(remaining_pairs(banded, first, sketched, similarity).join(compared, ["a", "b"], "left_anti")).where(similar)
-    links = compared.where(similar).union(rest).select("a", "b").distinct()
+    compared = alike(candidate_pairs(banded.select("id", "key")))
+    near = compare(compared)
+    first = classes(near).checkpoint()
+    rest = compare(remaining_pairs(banded, first, samples, similarity).join(compared, ["a", "b"], "left_anti").checkpoint())
+    links = near.union(rest)
     # The rest joins whole classes, each known by its smallest id.
     label_of = lambda name: first.select(F.col("id").alias(name), F.col("label").alias(f"{name}_label"))
     between = rest.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm import words
-from panelrank.llm.common import held_out, labelled_sample, map_texts, read, texts, with_row
+from panelrank.llm.common import as_rows, held_out, labelled_sample, map_texts, read, text_in, texts
 
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
@@ -124,8 +124,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at the cut or above, with all their columns."""
     model = docs.sparkSession.sparkContext.broadcast(fit(texts(docs, "doc_id", "text"), labels))
-    scored = map_texts(with_row(docs), "score double",
-                       lambda: lambda column: [pa.array(model.value.score(measure(column)))], keep="row")
+    scored = map_texts(as_rows(docs), "score double",
+                       lambda: lambda rows: [pa.array(model.value.score(measure(text_in(rows))))], keep="row", inputs=("row",))
     return scored.where(F.col("score") >= SCORE_AT_CUT).select("row.*")
 
 
