@@ -39,6 +39,7 @@ TABLE_ROWS = 1 << 14
 REPRESENTATIVES = 3
 #: Documents of a bucket that one task compares with as many others, on average.
 BLOCK_ROWS = 4096
+SKETCH_CELLS = 256
 #: Size of the bitmap that picks the texts to compare; with far more ids than bits it lets all texts pass.
 FILTER_BITS = 1 << 27
 
@@ -166,19 +167,33 @@ def agreeing(similarity: float) -> int:
     return max(1, int(many * similarity - 5.4 * (many * similarity * (1 - similarity)) ** 0.5))
 
 
-def possible_pairs(block: pa.Table, least: int) -> pa.Table:
-    """Pairs (a < b) of a block's rows (id, class, side, sample) that share ``least`` sampled values or more.
+def sketch(runs: np.ndarray, weights: np.ndarray, text_of: np.ndarray, many: int) -> np.ndarray:
+    """The weights of each text's runs, summed by hash cell and rounded up.
+
+    Two texts share at most the sum of the smaller values of their cells.
+    """
+    cells = np.bincount(text_of * SKETCH_CELLS + runs.astype(np.int64) % SKETCH_CELLS, weights, many * SKETCH_CELLS)
+    return (np.minimum(cells, 60_000) * (1 + 2 ** -10)).astype(np.float16).reshape(-1, SKETCH_CELLS)
+
+
+def possible_pairs(block: pa.Table, similarity: float) -> pa.Table:
+    """Pairs (a < b) of a block's rows (id, class, side, sample, sketch, weight) whose samples and sketches allow the similarity.
 
     Only rows of different classes are paired, and of different sides if there are two.
     """
     ids, label, side = (block.column(c).to_numpy() for c in ("id", "class", "side"))
     samples = np.frombuffer(b"".join(block.column("sample").to_pylist()), np.uint8).reshape(len(ids), -1)
+    cells = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.float16).reshape(len(ids), -1)
+    weight, least = block.column("weight").to_numpy(), agreeing(similarity)
     one, two = (np.flatnonzero(side == s) for s in (side.min(), side.max()))
     found = [np.empty((0, 2), np.int64)]
     for k, i in enumerate(one):
         others = two[k + 1:] if side.min() == side.max() else two
         others = others[label[others] != label[i]]
         others = others[(samples[others] == samples[i]).sum(axis=1) >= least]
+        common = np.minimum(cells[others], cells[i]).sum(axis=1, dtype=np.float32)
+        full = np.maximum(weight[others], weight[i]) > 60_000  # too heavy for the sketch to tell
+        others = others[full | (common >= (similarity - 1e-3) * (weight[others] + weight[i] - common))]
         found.append(np.stack((np.minimum(ids[others], ids[i]), np.maximum(ids[others], ids[i])), axis=1))
     pairs = np.concatenate(found)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -187,7 +202,7 @@ def possible_pairs(block: pa.Table, least: int) -> pa.Table:
 def remaining_pairs(banded: DataFrame, labels: DataFrame, samples: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a < b) that share a bucket of ``banded`` (id, key, weight), are in different classes and can be similar.
 
-    ``labels`` (id, label) has the classes of linked ids; others are their own.  ``samples`` has each id's ``sample``.
+    ``labels`` (id, label) has the classes of linked ids; others are their own.  ``samples`` has each id's ``sample``, ``sketch`` and ``weight``.
 
     Similar texts weigh nearly the same, so a bucket is cut by weight into steps as wide as the similarity
     allows, and only neighbouring steps meet.  A bucket's largest class is only compared with
@@ -206,10 +221,9 @@ def remaining_pairs(banded: DataFrame, labels: DataFrame, samples: DataFrame, si
     own_parts = F.filter("all", lambda u: (u["step"] == F.col("step")) & (u["in_main"] == F.col("in_main")))[0]["parts"]
     own = unit(F.col("step"), F.col("in_main"), F.pmod(F.xxhash64("id"), own_parts))
     dealt = (members.join(parts, "key").select("id", "key", "class", own.alias("own"), F.explode(others).alias("other"))
-             .join(samples, "id").select("id", "key", "class", "sample", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+             .join(samples, "id").select("id", "key", "class", "sample", "sketch", "weight", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                                          (F.col("own") > F.col("other")).cast("int").alias("side")))
-    least = agreeing(similarity)
-    return dealt.groupBy("key", "low", "high").applyInArrow(lambda block: possible_pairs(block, least), "a long, b long").distinct()
+    return dealt.groupBy("key", "low", "high").applyInArrow(lambda block: possible_pairs(block, similarity), "a long, b long").distinct()
 
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -257,24 +271,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sampler = WeightedSampler()
 
         def keys(column: pa.Array) -> list[pa.Array]:
-            bands, samples, weights_of = [], [], []
+            bands, samples, sketches, weights_of = [], [], [], []
             for start, end in words.slices(column):
                 runs, weights, at = weighted_runs(column.slice(start, end - start), rare.value)
                 least = sampler.sample(runs, weights, at)
                 some = np.diff(at) > 0
                 bands += [row if there else None for row, there in zip(band_keys(least), some)]
                 samples += [row.tobytes() for row in words.mix(least.view(np.uint32).astype(np.uint64)).astype(np.uint8)]
-                weights_of.append(np.bincount(np.repeat(np.arange(end - start), np.diff(at)), weights, end - start))
-            return [pa.array(bands, pa.list_(pa.int64())), pa.array(samples, pa.binary()), pa.array(np.concatenate([[], *weights_of]))]
+                text_of = np.repeat(np.arange(end - start), np.diff(at))
+                sketches += [row.tobytes() for row in sketch(runs, weights, text_of, end - start)]
+                weights_of.append(np.bincount(text_of, weights, end - start))
+            return [pa.array(bands, pa.list_(pa.int64())), pa.array(samples, pa.binary()), pa.array(sketches, pa.binary()), pa.array(np.concatenate([[], *weights_of]))]
 
         return keys
 
     copy = F.unhex(F.md5(F.col("text").cast("binary"))).alias("copy")
-    marked = map_texts(whole.withColumn("copy", copy), "keys array<long>, sample binary, weight double", make_keys, keep="doc_id,copy").checkpoint()
+    marked = map_texts(whole.withColumn("copy", copy), "keys array<long>, sample binary, sketch binary, weight double", make_keys, keep="doc_id,copy").checkpoint()
     first_of = lambda c: F.first(c).alias(c)
-    originals = marked.groupBy("copy").agg(F.min("doc_id").alias("id"), *map(first_of, ("keys", "sample", "weight"))).checkpoint()
+    originals = marked.groupBy("copy").agg(F.min("doc_id").alias("id"), *map(first_of, ("keys", "sample", "sketch", "weight"))).checkpoint()
     banded = originals.select("id", "weight", F.explode("keys").alias("key"))
-    samples = originals.select("id", "sample")
+    samples = originals.select("id", "sample", "sketch", "weight")
 
     def alike(pairs: DataFrame) -> DataFrame:
         """Pairs that share enough sampled values to be similar."""
