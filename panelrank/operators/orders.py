@@ -3,7 +3,8 @@
 Everything here joins small per-symbol tables (rules, tickers, balances, signal
 lists: one row per symbol of the universe) and never sends anything.  Joins are
 plain equi-joins; adaptive execution turns them into broadcast joins when the
-measured side is small and keeps a shuffle join otherwise.
+measured side is small and keeps a shuffle join otherwise.  ``by`` names columns that
+all inputs share, such as a cycle's time, to do the same for many cycles at once.
 """
 
 from __future__ import annotations
@@ -28,29 +29,32 @@ def last_close(panel: DataFrame) -> DataFrame:
                        F.col("_b.close").alias("close"))
 
 
-def held_assets(balances: DataFrame, min_value: float = HOLDING_MIN_JPY, cash: str = CASH_SYMBOL) -> DataFrame:
+def held_assets(balances: DataFrame, min_value: float = HOLDING_MIN_JPY, cash: str = CASH_SYMBOL,
+                by: Sequence[str] = ()) -> DataFrame:
     """Assets worth more than ``min_value`` JPY of available amount, cash excluded."""
     value = F.col("available") * F.col("conversion_rate")
     return (
-        balances.select("symbol", value.alias("value_jpy"))
+        balances.select(*by, "symbol", value.alias("value_jpy"))
         .where((F.col("value_jpy") > F.lit(min_value)) & (F.col("symbol") != F.lit(cash)))
     )
 
 
-def buy_candidates(longs: DataFrame, held: DataFrame, rebuy_held: bool = False) -> DataFrame:
+def buy_candidates(longs: DataFrame, held: DataFrame, rebuy_held: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Long symbols not held (all long symbols with ``rebuy_held``), side 'BUY'."""
-    syms = longs.select("symbol").distinct()
+    keys = [*by, "symbol"]
+    syms = longs.select(*keys).distinct()
     if not rebuy_held:
-        syms = syms.join(held.select("symbol"), "symbol", "left_anti")
-    return syms.select("symbol", F.lit("BUY").alias("side"))
+        syms = syms.join(held.select(*keys), keys, "left_anti")
+    return syms.select(*keys, F.lit("BUY").alias("side"))
 
 
-def sell_candidates(shorts: DataFrame, held: DataFrame) -> DataFrame:
+def sell_candidates(shorts: DataFrame, held: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Short symbols that are held, side 'SELL'; a short never opens a position."""
+    keys = [*by, "symbol"]
     return (
-        shorts.select("symbol").distinct()
-        .join(held.select("symbol"), "symbol", "left_semi")
-        .select("symbol", F.lit("SELL").alias("side"))
+        shorts.select(*keys).distinct()
+        .join(held.select(*keys), keys, "left_semi")
+        .select(*keys, F.lit("SELL").alias("side"))
     )
 
 
@@ -60,29 +64,32 @@ def attach_rules(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.join(r, "symbol", "left").select("symbol", "side", "tick_size", "min_order_size")
 
 
-def attach_prices(candidates: DataFrame, closes: DataFrame, tickers: DataFrame) -> DataFrame:
+def attach_prices(candidates: DataFrame, closes: DataFrame, tickers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Last bar close (sets the limit) and ticker last (sets the size) per candidate."""
-    c = closes.select("symbol", F.col("close").alias("last_close"))
-    t = tickers.select("symbol", F.col("last").alias("ticker_last"))
+    keys = [*by, "symbol"]
+    c = closes.select(*keys, F.col("close").alias("last_close"))
+    t = tickers.select(*keys, F.col("last").alias("ticker_last"))
     return (
-        candidates.join(c, "symbol", "left").join(t, "symbol", "left")
-        .select("symbol", "side", "last_close", "ticker_last")
+        candidates.join(c, keys, "left").join(t, keys, "left")
+        .select(*keys, "side", "last_close", "ticker_last")
     )
 
 
 def order_intents(candidates: DataFrame, rules: DataFrame, closes: DataFrame, tickers: DataFrame,
-                  offset_ticks: int = LIMIT_OFFSET_TICKS, notional: int = ORDER_NOTIONAL_JPY) -> DataFrame:
+                  offset_ticks: int = LIMIT_OFFSET_TICKS, notional: int = ORDER_NOTIONAL_JPY,
+                  by: Sequence[str] = ()) -> DataFrame:
     """One LIMIT intent per candidate, with a status instead of failing.
 
     status: 'no_rule' (no rule: price and size NULL), 'no_price' (no ticker last or
     close), 'zero_size' (the notional buys less than one lot), else 'ok'.
     """
-    priced = attach_prices(candidates, closes, tickers).join(
-        rules.select("symbol", "tick_size", "min_order_size", F.lit(True).alias("_has_rule")), "symbol", "left")
+    keys = [*by, "symbol"]
+    priced = attach_prices(candidates, closes, tickers, by).join(
+        rules.select(*keys, "tick_size", "min_order_size", F.lit(True).alias("_has_rule")), keys, "left")
     has_rule = F.coalesce(F.col("_has_rule"), F.lit(False))
     price = F.when(has_rule, D.limit_price(F.col("side"), F.col("last_close"), F.col("tick_size"), offset_ticks))
     size = F.when(has_rule, D.size_from_notional(F.lit(notional), F.col("ticker_last"), F.col("min_order_size")))
-    out = priced.select("symbol", "side", F.lit("LIMIT").alias("execution_type"),
+    out = priced.select(*keys, "side", F.lit("LIMIT").alias("execution_type"),
                         price.alias("price"), size.alias("size"), has_rule.alias("_has_rule"))
     status = (
         F.when(~F.col("_has_rule"), "no_rule")
@@ -90,26 +97,27 @@ def order_intents(candidates: DataFrame, rules: DataFrame, closes: DataFrame, ti
         .when(F.col("size") == 0, "zero_size")
         .otherwise("ok")
     )
-    return out.select("symbol", "side", "execution_type", "price", "size", status.alias("status"))
+    return out.select(*keys, "side", "execution_type", "price", "size", status.alias("status"))
 
 
 def cancel_intents(orders: DataFrame, symbols: DataFrame, side: str | None = None,
-                   settle_type: str | None = None, desc: bool = False) -> DataFrame:
+                   settle_type: str | None = None, desc: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Open orders of the listed symbols, optionally one side / settle type, numbered.
 
     ``orders`` are the open orders of each symbol's newest activeOrders response.
     seq numbers the kept orders from 1 by ordered_at then order_id (descending when
     ``desc``); the kept set is one account's open orders, a small table.
     """
-    kept = orders.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    kept = orders.join(symbols.select(*by, "symbol").distinct(), [*by, "symbol"], "left_semi")
     if side is not None:
         kept = kept.where(F.col("side") == F.lit(side))
     if settle_type is not None:
         kept = kept.where(F.col("settle_type") == F.lit(settle_type))
     order = [F.col("ordered_at").desc_nulls_last(), F.col("order_id").desc()] if desc else \
         [F.col("ordered_at").asc_nulls_last(), F.col("order_id").asc()]
-    return kept.select("order_id", "symbol", "side", "settle_type", "ordered_at",
-                       F.row_number().over(Window.orderBy(*order)).cast("int").alias("seq"))
+    numbered = Window.partitionBy(*by).orderBy(*order)
+    return kept.select(*by, "order_id", "symbol", "side", "settle_type", "ordered_at",
+                       F.row_number().over(numbered).cast("int").alias("seq"))
 
 
 def parse_id_list(ids: DataFrame, column: str = "ids") -> DataFrame:
@@ -155,29 +163,33 @@ def latest_page(fills: DataFrame, symbols: DataFrame | None = None, page: int =
 
 
 def decision_record(decided_at, held: DataFrame, longs: DataFrame, shorts: DataFrame) -> DataFrame:
-    """One row: the cycle time and the sorted, distinct held, long and short symbols.
+    """One row: the cycle time and the sorted, distinct held, long and short symbols."""
+    cycle = held.sparkSession.range(1).select(F.lit(decided_at).cast("timestamp").alias("decided_at"))
+    at = lambda df: df.select(F.lit(decided_at).cast("timestamp").alias("decided_at"), "symbol")
+    return decision_records(cycle, at(held), at(longs), at(shorts))
 
-    The three lists are bounded by the universe; one global aggregate collects them.
+
+def decision_records(cycles: DataFrame, held: DataFrame, longs: DataFrame, shorts: DataFrame) -> DataFrame:
+    """One such row per cycle (decided_at), with empty lists where it has no symbols.
+
+    The three lists are bounded by the universe.
     """
-    tagged = (
-        held.select(F.lit("held").alias("_l"), "symbol")
-        .unionByName(longs.select(F.lit("long").alias("_l"), "symbol"))
-        .unionByName(shorts.select(F.lit("short").alias("_l"), "symbol"))
-    )
+    tagged = cycles.select("decided_at", F.lit(None).cast("string").alias("_l"), F.lit(None).cast("string").alias("symbol"))
+    for name, rows in (("held", held), ("long", longs), ("short", shorts)):
+        tagged = tagged.union(rows.select("decided_at", F.lit(name), "symbol"))
 
     def lst(name: str):
         return F.sort_array(F.collect_set(F.when(F.col("_l") == name, F.col("symbol"))))
 
-    return tagged.agg(
-        lst("held").alias("available_list"), lst("long").alias("long_list"), lst("short").alias("short_list"),
-    ).select(F.lit(decided_at).cast("timestamp").alias("decided_at"), "available_list", "long_list", "short_list")
+    return tagged.groupBy("decided_at").agg(
+        lst("held").alias("available_list"), lst("long").alias("long_list"), lst("short").alias("short_list"))
 
 
-def cycle_candidates(signals: DataFrame, held: DataFrame, rebuy_held: bool = False) -> DataFrame:
+def cycle_candidates(signals: DataFrame, held: DataFrame, rebuy_held: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Buy and sell candidates of one cycle's signals (columns symbol, leg)."""
     longs = signals.where(F.col("leg") == "long")
     shorts = signals.where(F.col("leg") == "short")
-    return buy_candidates(longs, held, rebuy_held).unionByName(sell_candidates(shorts, held))
+    return buy_candidates(longs, held, rebuy_held, by).unionByName(sell_candidates(shorts, held, by))
 
 
 def symbols_frame(spark, symbols: Sequence[str]) -> DataFrame:

@@ -64,30 +64,19 @@ def write_decision(decision: DataFrame, path: str, as_of: dt.datetime) -> None:
     replace_partitions(rows, path, ["log_date", "cycle"])
 
 
-def read_decisions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("log_date", *DECISION_COLUMNS)
-
-
-def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, paths: CyclePaths,
-              upsert: bool = True, model=None) -> DataFrame:
+def run_cycle(spark: SparkSession, responses: DataFrame, as_of: dt.datetime, paths: CyclePaths, model=None) -> DataFrame:
     """Run one cycle at ``as_of`` over ``responses`` (only those fetched by then count)."""
     seen = responses.where(F.col("fetched_at") <= F.lit(as_of))
     today = trade_date_of(as_of)
     yesterday = today - dt.timedelta(days=1)
-    if upsert:
-        # Refresh the two live days in the store, then read them back from it.
-        BS.upsert_responses(spark, paths.bars, seen, yesterday, today)
-        store = BS.read_store(spark, paths.bars)
-        if store is None:
-            store = RS.backfill_bars(seen.where(F.lit(False)))
-        bars = (store.where(F.col("trade_date").between(F.lit(yesterday), F.lit(today))
-                            & (F.col("open_time") <= F.lit(as_of)))
-                .select(*BS.BAR_COLUMNS).drop("fetched_at"))
-    else:
-        # The store may already hold responses fetched after as_of: rebuild the two
-        # days from the responses fetched by as_of.
-        bars = (RS.backfill_bars(seen, yesterday, today)
-                .where(F.col("open_time") <= F.lit(as_of)).drop("fetched_at"))
+    # Refresh the two live days in the store, then read them back from it.
+    BS.upsert_responses(spark, paths.bars, seen, yesterday, today)
+    store = BS.read_store(spark, paths.bars)
+    if store is None:
+        store = RS.backfill_bars(seen.where(F.lit(False)))
+    bars = (store.where(F.col("trade_date").between(F.lit(yesterday), F.lit(today))
+                        & (F.col("open_time") <= F.lit(as_of)))
+            .select(*BS.BAR_COLUMNS).drop("fetched_at"))
     universe = RS.symbol_universe(seen, as_of)
     n = universe.count()
     signals = live_signals(bars, n, model=model).checkpoint()
@@ -117,20 +106,3 @@ def trading_cycle(spark: SparkSession, data_dir: str, as_of=None, model=None) ->
     as_of = as_of if as_of is not None else C.newest_ticker_time(responses)
     paths = CyclePaths(new_work_dir(spark, "cycle"))
     return run_cycle(spark, responses, as_of, paths, model=model)
-
-
-def write_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision rows of every ticker cycle, appended to the log and read back.
-
-    Cycles run in time order over the responses fetched by then.
-    """
-    responses = C.api_responses(spark, data_dir)
-    times = [r["fetched_at"] for r in RS.usable(responses, "ticker").select("fetched_at").distinct()
-             .orderBy("fetched_at").collect()]
-    paths = CyclePaths(new_work_dir(spark, "cycles"))
-    for t in times:
-        run_cycle(spark, responses, t, paths)
-    if not times:
-        return spark.createDataFrame([], "log_date date, decided_at timestamp, available_list array<string>, "
-                                         "long_list array<string>, short_list array<string>")
-    return read_decisions(spark, paths.decisions)

@@ -61,11 +61,11 @@ spread AS (
 )"""
 
 
-def predict_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reversal score and its cross-sectional rank for every bar."""
+def predict_rank(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """The score that ``model`` gives every bar, or the reversal score without one, and its cross-sectional rank."""
     panel = C.bar_panel(spark, data_dir)
-    f = FE.series_features(panel, sma_lengths=(), past=True, forward=False)
-    return SG.predict_rank(SG.with_score(f)).select("interval", "symbol", "open_time", "score", "predict_rank")
+    f = FE.series_features(panel, sma_lengths=(), past=True, forward=False) if model is None else C.model_features(panel, model)
+    return SG.predict_rank(SG.with_score(f, model)).select("interval", "symbol", "open_time", "score", "predict_rank")
 
 
 PREDICT_RANK_SQL = f"""WITH {BAR_PANEL},
@@ -89,23 +89,21 @@ SELECT symbol, open_time, score,
 FROM scored"""
 
 
-def _signal_rows(spark: SparkSession, data_dir: str, long: bool, theta: float) -> DataFrame:
-    panel = C.bar_panel(spark, data_dir)
-    n = C.distinct_symbols(C.bar_keys(spark, data_dir))
-    f = FE.series_features(panel, sma_lengths=(), past=True, forward=False)
-    ranked = SG.predict_rank(SG.with_score(f))
+def _signal_rows(spark: SparkSession, data_dir: str, long: bool, theta: float, n: int | None, model) -> DataFrame:
+    n = C.distinct_symbols(C.bar_keys(spark, data_dir)) if n is None else n
+    ranked = predict_rank(spark, data_dir, model)
     rows = SG.long_rows(ranked, n, theta) if long else SG.short_rows(ranked, n, theta)
     return rows.select("interval", "symbol", "open_time", "predict_rank")
 
 
-def long_signals(spark: SparkSession, data_dir: str, theta: float = SG.LONG_THETA) -> DataFrame:
-    """Rows ranked above floor(N * long_theta)."""
-    return _signal_rows(spark, data_dir, True, theta)
+def long_signals(spark: SparkSession, data_dir: str, theta: float = SG.LONG_THETA, n: int | None = None, model=None) -> DataFrame:
+    """Rows that ``model`` or the reversal score ranks above floor(n * theta); n is the number of symbols if not given."""
+    return _signal_rows(spark, data_dir, True, theta, n, model)
 
 
-def short_signals(spark: SparkSession, data_dir: str, theta: float = SG.SHORT_THETA) -> DataFrame:
-    """Rows ranked at or below floor(N * short_theta)."""
-    return _signal_rows(spark, data_dir, False, theta)
+def short_signals(spark: SparkSession, data_dir: str, theta: float = SG.SHORT_THETA, n: int | None = None, model=None) -> DataFrame:
+    """Rows that ``model`` or the reversal score ranks at or below floor(n * theta); n is the number of symbols if not given."""
+    return _signal_rows(spark, data_dir, False, theta, n, model)
 
 
 LONG_SIGNALS_SQL = f"""SELECT interval, symbol, open_time, predict_rank FROM ({PREDICT_RANK_SQL}) r

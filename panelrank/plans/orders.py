@@ -8,6 +8,7 @@ Rules, tickers and balances are the newest usable responses at ``as_of``
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,14 +190,15 @@ def size_from_notional(spark: SparkSession, data_dir: str, notional: int = OR.OR
 
 
 def cancel_intents(spark: SparkSession, data_dir: str, as_of=None, side: str | None = None,
-                   settle_type: str | None = None, desc: bool = False) -> DataFrame:
-    """Open orders of the universe to cancel before new orders, numbered."""
+                   settle_type: str | None = None, desc: bool = False, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Open orders of ``symbols`` (by default the universe) to cancel before new orders, numbered."""
     responses = C.api_responses(spark, data_dir)
     if as_of is None:
         as_of = responses.agg(F.max("fetched_at").alias("t")).first()["t"]
     newest = RS.newest_per_symbol(responses, "activeOrders", as_of).select("response_id")
     orders = RS.decode_active_orders(responses.join(newest, "response_id", "left_semi"))
-    cancels = OR.cancel_intents(orders, RS.symbol_universe(responses, as_of), side, settle_type, desc)
+    listed = RS.symbol_universe(responses, as_of) if symbols is None else OR.symbols_frame(spark, symbols)
+    cancels = OR.cancel_intents(orders, listed, side, settle_type, desc)
     return write_cycle_table(cancels, f"{new_work_dir(spark, 'cancels')}/cancel_intents", as_of)
 
 

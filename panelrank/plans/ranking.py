@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelrank.ml.ranker import LambdaRankModel, train_lambdarank
 from panelrank.operators import evaluation as EV
@@ -79,40 +80,55 @@ def train_ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> Da
     return scored.select("symbol", "open_time", "score", "return_rank")
 
 
+def ndcg_sums(time: np.ndarray, score: np.ndarray, label: np.ndarray, most: int = 5) -> tuple[np.ndarray, int]:
+    """Sums of NDCG@1..``most`` over timestamps, and their number.  Rows that tie must be in the order of their symbols."""
+    order = np.lexsort((-score, time))
+    opens = np.flatnonzero(np.diff(time[order], prepend=np.nan) != 0)
+    group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(time))))
+    place = np.arange(len(time)) - opens[group]
+    best = label[np.lexsort((-label, time))]
+    sums = []
+    for k in range(1, most + 1):
+        discount = np.where(place < k, 1 / np.log2(place + 2.0), 0.0)
+        sums.append((np.bincount(group, label[order] * discount) / np.bincount(group, best * discount)).sum())
+    return np.array(sums), len(opens)
+
+
 def training_curve(spark: SparkSession, model: LambdaRankModel, valid: DataFrame) -> DataFrame:
-    """Validation NDCG@1..5 after every round, from one staged-scoring pass.
+    """Validation NDCG@1..5 after every round.
 
-    Each validation row's score after each round is produced in one Arrow batch
-    pass (rows x rounds), then NDCG is aggregated per (round, k) in the JVM.
+    Whole timestamps meet in a task, which adds a tree at a time to the scores of its rows and
+    returns only its sums per round.
     """
     text = model.to_json()
     feats = list(model.features)
-    rounds = model.rounds
-    schema = T.StructType([
-        T.StructField("symbol", T.StringType()), T.StructField("open_time", T.TimestampType()),
-        T.StructField("return_rank", T.IntegerType()), T.StructField("round", T.IntegerType()),
-        T.StructField("score", T.DoubleType()),
-    ])
-
-    def staged(batches):
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = LambdaRankModel.from_json(text)
-        for pdf in batches:
-            x = pdf[feats].astype("float64").to_numpy()
-            s = m.staged_matrix(x)
-            n = len(pdf)
-            yield pd.DataFrame({
-                "symbol": np.repeat(pdf["symbol"].to_numpy(), rounds),
-                "open_time": np.repeat(pdf["open_time"].to_numpy(), rounds),
-                "return_rank": np.repeat(pdf["return_rank"].to_numpy(), rounds),
-                "round": np.tile(np.arange(1, rounds + 1, dtype=np.int32), n),
-                "score": s.reshape(-1),
-            })
+        total, many, rest = np.zeros((m.rounds, 5)), 0, None
+        for pdf in chain(batches, [None]):
+            # The last timestamp of a batch can go on in the next.
+            rows = pd.concat([p for p in (rest, pdf) if p is not None], ignore_index=True) if rest is not None or pdf is not None else []
+            if not len(rows):
+                continue
+            whole = len(rows) if pdf is None else int(np.searchsorted(rows["time"], rows["time"].iloc[-1]))
+            rows, rest = rows.iloc[:whole], rows.iloc[whole:]
+            if not len(rows):
+                continue
+            x, score = rows[feats].astype("float64").to_numpy(), np.zeros(len(rows))
+            time, label = rows["time"].to_numpy(), rows["return_rank"].to_numpy(dtype=float)
+            for k, tree in enumerate(m.trees):
+                score += tree.predict(x)
+                part, groups = ndcg_sums(time, score, label)
+                total[k] += part
+            many += groups if m.rounds else 0
+        yield pd.DataFrame({"round": np.repeat(np.arange(1, m.rounds + 1), 5), "k": np.tile(np.arange(1, 6), m.rounds),
+                            "total": total.ravel(), "groups": many})
 
     ship_package(spark)
-    labelled = valid.where(F.col("return_rank").isNotNull()).select("symbol", "open_time", "return_rank", *feats)
-    per_round = labelled.mapInPandas(staged, schema)
-    return EV.ndcg_at(per_round, by=("round",)).select(
-        F.col("round").cast("int").alias("round"), F.col("k").cast("int").alias("k"), "ndcg")
+    labelled = valid.where(F.col("return_rank").isNotNull()).select(F.unix_micros("open_time").alias("time"), "symbol", "return_rank", *feats)
+    per_task = labelled.repartition("time").sortWithinPartitions("time", "symbol").mapInPandas(sums, "round int, k int, total double, groups long")
+    return per_task.groupBy("round", "k").agg(F.try_divide(F.sum("total"), F.sum("groups")).alias("ndcg")).where("ndcg is not null")
 
 
 def importance(spark: SparkSession, model: LambdaRankModel) -> DataFrame:
@@ -165,10 +181,16 @@ def ranker_scores_live(spark: SparkSession, data_dir: str, model_path: str | Non
     return ranked.select("symbol", "open_time", "score", "predict_rank", leg.alias("leg"))
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """Train on the first 80% of timestamps, score the rest, and report the held-out
-    long-short curve and NDCG@5."""
-    t = train_model(spark, data_dir, rounds)
+def holdout_evaluation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS, train_bounds: tuple | None = None,
+                       test_bounds: tuple | None = None) -> DataFrame:
+    """Train on one range of times, score another, and report its long-short curve and NDCG@5.
+
+    Bounds are the first and last open_time, both included; by default the first 80% of
+    timestamps and the rest.
+    """
+    if (train_bounds is None) != (test_bounds is None):
+        raise ValueError("give both bounds or none")
+    t = train_model(spark, data_dir, rounds, train_bounds and {"train": train_bounds, "valid": test_bounds})
     n = C.distinct_symbols(C.bar_keys(spark, data_dir))
     scored = t.model.transform(t.valid).withColumn("split", F.lit("test"))
     ranked = SG.predict_rank(scored, by=["split"])

@@ -113,11 +113,11 @@ def collect_bars(responses: DataFrame) -> DataFrame:
 def day_candidates(responses: DataFrame) -> DataFrame:
     """Usable klines responses with a non-empty data array, one row each.
 
-    Output: response_id, interval, symbol, trade_date, fetched_at.
+    Output: response_id, interval, symbol, trade_date, fetched_at, landed_at.
     """
     klines = usable(responses, "klines").withColumn(
         "_n", F.size(F.try_variant_get(F.col("_v"), "$.data", "array<variant>")))
-    return klines.where(F.col("_n") > 0).select("response_id", "interval", "symbol", "trade_date", "fetched_at")
+    return klines.where(F.col("_n") > 0).select("response_id", "interval", "symbol", "trade_date", "fetched_at", "landed_at")
 
 
 def backfill_bars(responses: DataFrame, first_date=None, last_date=None, keep_id: bool = False) -> DataFrame:
@@ -190,31 +190,30 @@ def universe_snapshot(responses: DataFrame, quote: str = "JPY", as_of=None) -> D
     """Symbols of one quote currency from every usable ticker response, stamped
     with the capture time.
 
-    A symbol is of quote ``quote`` when it ends in ``_{quote}``; a bare code is
-    quoted in the exchange's home currency (JPY).  Output: captured_at, quote,
-    symbol.
+    A symbol's quote currency is the text after its last underscore; a bare code is
+    quoted in the exchange's home currency (JPY).  Missing and empty symbols are
+    skipped.  Output: captured_at, symbol.
     """
     t = as_of_filter(usable(responses, "ticker"), as_of)
     syms = t.select(
         F.col("fetched_at").alias("captured_at"),
         F.explode(F.try_variant_get(F.col("_v"), "$.data", TICKER_ELEMENT)).alias("_e"),
-    ).select("captured_at", F.col("_e.symbol").alias("symbol")).where(F.col("symbol").isNotNull())
-    has_quote = F.col("symbol").contains("_")
-    quote_col = F.when(has_quote, F.substring_index("symbol", "_", -1)).otherwise(F.lit("JPY"))
-    return (
-        syms.select("captured_at", quote_col.alias("quote"), "symbol")
-        .where(F.col("quote") == F.lit(quote))
-        .distinct()
-    )
+    ).select("captured_at", F.col("_e.symbol").alias("symbol")).where(F.col("symbol") != "")
+    quote_of = F.when(F.col("symbol").contains("_"), F.substring_index("symbol", "_", -1)).otherwise(F.lit("JPY"))
+    return syms.where(quote_of == F.lit(quote)).distinct()
 
 
 def decode_rules(responses: DataFrame, as_of=None) -> DataFrame:
     """Tick size and minimum order size per symbol from the newest rules response."""
-    r = newest_response(as_of_filter(usable(responses, "rules"), as_of))
+    return rules_in(newest_response(as_of_filter(usable(responses, "rules"), as_of))).drop("response_id")
+
+
+def rules_in(r: DataFrame) -> DataFrame:
+    """The rules of every usable rules response."""
     return (
-        r.select("fetched_at", F.explode(F.try_variant_get(F.col("_v"), "$.data", RULES_ELEMENT)).alias("_e"))
+        r.select("response_id", "fetched_at", F.explode(F.try_variant_get(F.col("_v"), "$.data", RULES_ELEMENT)).alias("_e"))
         .select(
-            F.col("_e.symbol").alias("symbol"),
+            "response_id", F.col("_e.symbol").alias("symbol"),
             num(F.col("_e.tickSize"), DEC).alias("tick_size"),
             num(F.col("_e.minOrderSize"), DEC).alias("min_order_size"),
             "fetched_at",
@@ -224,11 +223,15 @@ def decode_rules(responses: DataFrame, as_of=None) -> DataFrame:
 
 def decode_balances(responses: DataFrame, as_of=None) -> DataFrame:
     """Amount, available amount and JPY rate per asset from the newest assets response."""
-    a = newest_response(as_of_filter(usable(responses, "assets"), as_of))
+    return balances_in(newest_response(as_of_filter(usable(responses, "assets"), as_of))).drop("response_id")
+
+
+def balances_in(a: DataFrame) -> DataFrame:
+    """The balances of every usable assets response."""
     return (
-        a.select("fetched_at", F.explode(F.try_variant_get(F.col("_v"), "$.data", ASSETS_ELEMENT)).alias("_e"))
+        a.select("response_id", "fetched_at", F.explode(F.try_variant_get(F.col("_v"), "$.data", ASSETS_ELEMENT)).alias("_e"))
         .select(
-            F.col("_e.symbol").alias("symbol"),
+            "response_id", F.col("_e.symbol").alias("symbol"),
             num(F.col("_e.amount")).alias("amount"),
             num(F.col("_e.available")).alias("available"),
             num(F.col("_e.conversionRate")).alias("conversion_rate"),
