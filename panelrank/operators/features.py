@@ -12,6 +12,7 @@ so every engine adds the same numbers in the same order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -230,3 +231,25 @@ def default_split_bounds(keys: DataFrame, num: int = 4, den: int = 5, stats: lis
     cut = picks[0]["open_time"]
     after = picks[1]["open_time"] if len(picks) > 1 else next_day_first
     return {"train": (lo, cut), **({"valid": (after, hi)} if after is not None else {})}
+
+
+def period_bounds(keys: DataFrame, periods: int) -> list[tuple]:
+    """First and last open_time of ``periods`` successive parts of the distinct times.
+
+    Their sizes differ by one at most, larger ones first; with fewer times than periods, each time is one.
+    Like :func:`default_split_bounds`, only the days that hold a bound are ranked.
+    """
+    days = time_stats(keys)[1]
+    base, larger = divmod(sum(n for _, n, _, _ in days), periods)
+    sizes = [base + (p < larger) for p in range(periods)]
+    ends = list(accumulate(size for size in sizes if size))
+    ranks = sorted({rank for end, size in zip(ends, sizes) for rank in (end - size + 1, end)})
+    wanted, before = {}, 0
+    for day, n, _, _ in days:
+        wanted |= {rank: (day, rank - before) for rank in ranks if before < rank <= before + n}
+        before += n
+    times = keys.select("open_time", B.utc_date_of_ts(F.col("open_time")).alias("_d")).where(
+        F.col("_d").isin([day for day, _ in wanted.values()])).distinct()
+    numbered = times.withColumn("_r", F.row_number().over(Window.partitionBy("_d").orderBy("open_time")))
+    found = {(r["_d"], r["_r"]): r["open_time"] for r in numbered.where(F.col("_r").isin([r for _, r in wanted.values()])).collect()}
+    return [(found[wanted[end - size + 1]], found[wanted[end]]) for end, size in zip(ends, sizes)]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrank.ml.foreign import predicted
 from panelrank.operators.features import cross_rank
 
 LONG_THETA = 0.4
@@ -28,8 +29,10 @@ def reversal_score() -> Column:
 
 
 def with_score(features: DataFrame, model=None) -> DataFrame:
-    """Add the ``score`` that a trained ranker gives, or the reversal score without one."""
-    return features.withColumn("score", reversal_score()) if model is None else model.transform(features)
+    """Add the ``score`` of a trained ranker or of any object with ``predict``, or the reversal score without a model."""
+    if model is None:
+        return features.withColumn("score", reversal_score())
+    return model.transform(features) if hasattr(model, "codes_frame") else predicted(features, model)
 
 
 def predict_rank(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

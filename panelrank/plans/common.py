@@ -40,8 +40,8 @@ def bar_panel(spark: SparkSession, data_dir: str, first_day: dt.date | None = No
 
 
 def model_features(panel: DataFrame, model=None, by=()) -> DataFrame:
-    """The feature panel with the symbol codes of ``model``, or codes of its own without one."""
-    if model is None:
+    """The feature panel with the symbol codes of ``model``, or codes of its own if the model has none."""
+    if not hasattr(model, "codes_frame"):
         return FE.build_feature_panel(panel, by)
     return FE.build_feature_panel(panel, by, model.codes_frame(panel.sparkSession), model.unseen_code)
 

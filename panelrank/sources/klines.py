@@ -14,6 +14,8 @@ into one group per trade day instead of one task for its whole history.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions import bars as B
 from panelrank.functions.paths import canonical_file_name, canonical_parts, name_parts, stamp_to_date
-from panelrank.sources.tables import BAR_CSV
+from panelrank.sources.tables import BAR_CSV, KLINE_ROWS
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 # Landed bar files named with an 8-digit day stamp.
@@ -198,7 +200,13 @@ def partition_keys(panel: DataFrame) -> DataFrame:
     )
 
 
-def read_landed_csv(spark: SparkSession, root: str, interval: str = "5min") -> DataFrame:
+def _glob_of(texts: Iterable[str]) -> str:
+    """A file name pattern that matches any of ``texts``, letter by letter."""
+    return "{" + ",".join(re.sub(r"([\\*?\[\]{},])", r"\\\1", t) for t in texts) + "}"
+
+
+def read_landed_csv(spark: SparkSession, root: str, interval: str = "5min", symbols: Iterable[str] | None = None,
+                    first_date: dt.date | None = None, last_date: dt.date | None = None) -> DataFrame:
     """Read a landing tree of CSV bar files into the ``kline_rows`` shape.
 
     One scan over ``{root}/{interval}/**`` with a fixed schema, listing only
@@ -208,13 +216,24 @@ def read_landed_csv(spark: SparkSession, root: str, interval: str = "5min") -> D
     ``_metadata`` column.  Header and blank lines give no rows; malformed fields
     become NULL.  Copies nested in another symbol's folder are read and dropped
     later by :func:`canonical_rows`.
+
+    Given ``symbols`` or both dates (inclusive), only the files named for them are opened.
     """
+    names = DATED_CSV_GLOB
+    if (first_date is None) != (last_date is None):
+        raise ValueError("give both dates or none")
+    if symbols is not None or first_date is not None:
+        symbols = None if symbols is None else list(symbols)
+        days = None if first_date is None else [f"{first_date + dt.timedelta(n):%Y%m%d}" for n in range((last_date - first_date).days + 1)]
+        if symbols == [] or days == []:
+            return spark.createDataFrame([], KLINE_ROWS)
+        names = f"{'*' if symbols is None else _glob_of(symbols)}_{interval}_{'[0-9]' * 8 if days is None else _glob_of(days)}.csv"
     df = (
         spark.read.schema(BAR_CSV)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", DATED_CSV_GLOB)
+        .option("pathGlobFilter", names)
         .csv(f"{root.rstrip('/')}/{interval}")
     )
     return df.select(

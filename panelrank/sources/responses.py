@@ -34,6 +34,9 @@ EXECUTION_ELEMENT = ("array<struct<executionId:string,orderId:string,positionId:
                      "side:string,settleType:string,size:string,price:string,lossGain:string,fee:string,"
                      "timestamp:string>>")
 
+# The next number outside of strings in a JSON text, after whatever stands before it.
+BARE_NUMBER = r'''\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*)'''
+
 RESPONSE_KEYS = ["response_id", "kind", "symbol", "interval", "trade_date", "fetched_at", "landed_at"]
 
 
@@ -86,16 +89,17 @@ def as_of_filter(df: DataFrame, as_of) -> DataFrame:
 
 # --- klines --------------------------------------------------------------------------------
 
-def collect_bars(responses: DataFrame) -> DataFrame:
+def collect_bars(responses: DataFrame, *more: str) -> DataFrame:
     """Every element of every usable klines response as an OHLCV row.
 
     Output: response_id, interval, symbol, trade_date, open_time, prices, fetched_at,
-    plus ``_pos`` (element position) for callers that resolve repeats.
+    plus ``_pos`` (element position) for callers that resolve repeats, and the
+    columns ``more`` of the responses.
     """
     klines = usable(responses, "klines").withColumn(
         "_data", F.try_variant_get(F.col("_v"), "$.data", KLINE_ELEMENT))
     rows = klines.select(
-        "response_id", "interval", "symbol", "trade_date", "fetched_at",
+        "response_id", "interval", "symbol", "trade_date", "fetched_at", *more,
         F.posexplode("_data").alias("_pos", "_e"),
     )
     return rows.select(
@@ -106,7 +110,7 @@ def collect_bars(responses: DataFrame) -> DataFrame:
         num(F.col("_e.low")).alias("low"),
         num(F.col("_e.close")).alias("close"),
         num(F.col("_e.volume")).alias("volume"),
-        "fetched_at", "_pos",
+        "fetched_at", "_pos", *more,
     )
 
 
@@ -144,6 +148,38 @@ def backfill_bars(responses: DataFrame, first_date=None, last_date=None, keep_id
     return last.select(*cols, "response_id") if keep_id else last.select(*cols)
 
 
+def bar_versions(responses: DataFrame) -> DataFrame:
+    """Every version of every stored bar, with the time from which and until which it was known.
+
+    A response rules its day from its landing until a newer one (fetched_at, then response_id) lands; one
+    that lands after a newer one never rules.  A version is a run of successive rulers that
+    hold the bar with equal values; ``known_to`` is NULL while it lasts.  Rulers are found on one
+    narrow row per response, and only their bars are shuffled.
+    """
+    day, values = ["interval", "symbol", "trade_date"], ["open", "high", "low", "close", "volume"]
+    flat = collect_bars(responses, "landed_at")
+    landings = flat.groupBy(*day, "landed_at").agg(F.max(F.struct("fetched_at", "response_id")).alias("_newest"))
+    in_turn = Window.partitionBy(*day).orderBy("landed_at")
+    best_before = F.max("_newest").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    rulers = landings.withColumn("_before", best_before).where("_before is null or _newest > _before").select(
+        F.col("_newest.response_id").alias("response_id"), F.row_number().over(in_turn).alias("_turn"),
+        F.col("landed_at").alias("_from"), F.lead("landed_at").over(in_turn).alias("_to"))
+    bars = flat.join(rulers, "response_id").groupBy("response_id", *day, "open_time", "_turn", "_from", "_to").agg(
+        F.max_by(F.struct(*values), "_pos").alias("_bar"))
+    of_bar = Window.partitionBy(*day, "open_time").orderBy("_turn")
+    goes_on = (F.lag("_turn").over(of_bar) == F.col("_turn") - 1) & F.lag("_bar").over(of_bar).eqNullSafe(F.col("_bar"))
+    runs = bars.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(of_bar))
+    versions = runs.groupBy(*day, "open_time", "_run").agg(
+        F.min("_from").alias("known_from"), F.max_by("_to", "_turn").alias("known_to"), F.first("_bar").alias("_bar"))
+    return versions.select(*day, "open_time", "known_from", "known_to", "_bar.*")
+
+
+def bars_known_at(versions: DataFrame, moment) -> DataFrame:
+    """The stored bars as they stood at ``moment``, from :func:`bar_versions`."""
+    at = F.lit(moment).cast("timestamp")
+    return versions.where((F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at))).drop("known_from", "known_to")
+
+
 def unfilled_days(responses: DataFrame, first_date=None, last_date=None) -> DataFrame:
     """Requested (interval, symbol, trade_date) with klines responses but none usable."""
     requested = responses.where(F.col("kind") == "klines").select("interval", "symbol", "trade_date").distinct()
@@ -300,15 +336,18 @@ def account_snapshots(responses: DataFrame) -> DataFrame:
     """Margin and trading-volume responses as (time, kind, key, value) rows.
 
     ``value`` is a string's text, a number's or boolean's JSON text, or the compact
-    JSON of an array or object; JSON null gives NULL.
+    JSON of an array or object; JSON null gives NULL.  Numbers are cut from the body,
+    since a parsed one no longer tells 1.50 from 1.5.
     """
     s = usable(responses, ["margin", "tradingVolume"])
+    quoted = F.regexp_replace("body", BARE_NUMBER, '$1"$2"')
     kv = s.select(
-        "response_id", "fetched_at", "kind",
+        "response_id", "fetched_at", "kind", F.from_json(quoted, "data map<string,string>")["data"].alias("_texts"),
         F.explode(F.try_variant_get(F.col("_v"), "$.data", "map<string,variant>")).alias("key", "_val"),
     )
-    return kv.select("response_id", "fetched_at", "kind", "key",
-                     F.try_variant_get(F.col("_val"), "$", "string").alias("value"))
+    is_number = F.schema_of_variant("_val").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    value = F.when(is_number, F.col("_texts")[F.col("key")]).otherwise(F.try_variant_get(F.col("_val"), "$", "string"))
+    return kv.select("response_id", "fetched_at", "kind", "key", value.alias("value"))
 
 
 # --- quarantine ----------------------------------------------------------------------------

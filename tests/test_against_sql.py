@@ -3,7 +3,7 @@
 import pytest
 
 from compare import compare, duck
-from panelrank.plans import audits, bars, evaluation, orders, responses
+from panelrank.plans import audits, bars, evaluation, orders, responses, studies
 
 CASES = [
     (bars.load_bar_panel, bars.LOAD_BAR_PANEL_SQL),
@@ -31,6 +31,9 @@ CASES = [
     (evaluation.feature_screening, evaluation.FEATURE_SCREENING_SQL),
     (audits.bar_source_diff, audits.BAR_SOURCE_DIFF_SQL),
     (audits.trading_pnl, audits.TRADING_PNL_SQL),
+    (studies.custom_model_signals, studies.CUSTOM_MODEL_SIGNALS_SQL),
+    (studies.round_trip_returns, studies.ROUND_TRIP_RETURNS_SQL),
+    (studies.bar_size_study, studies.BAR_SIZE_STUDY_SQL),
 ]
 
 

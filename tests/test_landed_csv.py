@@ -1,5 +1,6 @@
 """Reading a landing tree of CSV bar files, with the dirty cases collectors leave."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -39,3 +40,17 @@ def test_dirty_tree(spark, tmp_path):
     assert status[("ETH_JPY", "2025-03-04")] == "missing"
     assert ("BBB", "2025-03-03") not in status
     assert rows.where(F.col("file_path").contains("BBB")).count() == 1
+
+
+def test_only_the_files_asked_for_are_opened(spark, tmp_path):
+    root = str(tmp_path / "landing")
+    for symbol in ("AAA", "B{A,C}", "ETH_AAA"):  # made-up names, one of them with pattern signs
+        for day in (28, 29, 30):
+            write(f"{root}/5min/{symbol}/{symbol}_5min_202504{day}.csv", HEADER + "1740949200000,1,1,1,1,1\n")
+    names = lambda **choice: sorted(os.path.basename(f).replace("%7B", "{").replace("%7D", "}")
+                                    for f in K.read_landed_csv(spark, root, **choice).inputFiles())
+    two_days = dict(first_date=dt.date(2025, 4, 29), last_date=dt.date(2025, 5, 1))
+    assert len(names()) == 9 and len(names(**two_days)) == 6
+    assert names(symbols=["AAA"], **two_days) == ["AAA_5min_20250429.csv", "AAA_5min_20250430.csv"]
+    assert len(names(symbols=["B{A,C}"])) == 3
+    assert K.read_landed_csv(spark, root, symbols=[]).isEmpty()
