@@ -93,6 +93,27 @@ def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_of(write_decisions(spark, data_dir), quote_outcomes(C.api_responses(spark, data_dir)))
 
 
+def trip_pieces(rows: DataFrame, n: int) -> DataFrame:
+    """Bars and returns of each trip within a trading day, per symbol, leg and cutoff; a trip from the day before has no start.
+
+    A day's rows are put in order once, before they are repeated for each leg that holds them.
+    """
+    held = {"long": lambda rank, cut: F.col(rank) > n * cut // 10, "short": lambda rank, cut: F.col(rank) <= n * cut // 10}
+    so_far = Window.partitionBy("symbol", "trade_date").orderBy("open_time").rowsBetween(Window.unboundedPreceding, 0)
+
+    def place(leg: str, cut: int):
+        """The leg, cutoff and start of the row's trip, null outside the leg."""
+        here, before = held[leg]("predict_rank", cut), F.coalesce(held[leg]("rank_before", cut), F.lit(False))
+        start = F.last(F.when(here & ~before, F.col("open_time")), ignorenulls=True).over(so_far)
+        return F.when(here, F.struct(F.lit(leg).alias("leg"), F.lit(cut).alias("cut"), start.alias("start")))
+
+    placed = rows.repartition("symbol", "trade_date").select(
+        "symbol", "trade_date", "forward_return", F.array(*[place(leg, cut) for leg in held for cut in range(1, 10)]).alias("_l"))
+    inside = placed.select("symbol", "trade_date", "forward_return", F.explode(F.array_compact("_l")).alias("_l")).select("*", "_l.*")
+    return inside.groupBy("symbol", "leg", "cut", "trade_date", "start").agg(
+        F.count("*").alias("bars"), F.count("forward_return").alias("known"), EV.exact_sum("forward_return").alias("total"))
+
+
 def round_trips(ranked: DataFrame, n: int) -> DataFrame:
     """Trips, their bars and their mean return per leg and cutoff (tenths of ``n``).
 
@@ -102,24 +123,15 @@ def round_trips(ranked: DataFrame, n: int) -> DataFrame:
     work_root(ranked.sparkSession)
     rows = ranked.select("symbol", "open_time", B.trade_date_of_ts(F.col("open_time")).alias("trade_date"), "predict_rank", "forward_return")
     rows = apply_row_window(rows, ["symbol"], "open_time", "trade_date", 1, 0, lambda w: {"rank_before": F.lag("predict_rank").over(w)})
-    held = {"long": lambda rank, cut: F.col(rank) > n * cut // 10, "short": lambda rank, cut: F.col(rank) <= n * cut // 10}
-    legs = [F.when(inside("predict_rank", cut), F.struct(F.lit(leg).alias("leg"), F.lit(cut).alias("cut"),
-                                                         F.coalesce(inside("rank_before", cut), F.lit(False)).alias("goes_on")))
-            for leg, inside in held.items() for cut in range(1, 10)]
-    inside = rows.repartition("symbol", "trade_date").select(
-        "symbol", "trade_date", "open_time", "forward_return", F.explode(F.array_compact(F.array(*legs))).alias("_l")).select("*", "_l.*")
     key = ["symbol", "leg", "cut"]
-    so_far = Window.partitionBy(*key, "trade_date").orderBy("open_time").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = inside.withColumn("start", F.last(F.when(~F.col("goes_on"), F.col("open_time")), ignorenulls=True).over(so_far)).groupBy(
-        *key, "trade_date", "start").agg(F.count("*").alias("bars"), F.count("forward_return").alias("known"), EV.exact_sum("forward_return").alias("total"))
-    pieces = pieces.checkpoint()
+    pieces = trip_pieces(rows, n).checkpoint()
     days_before = Window.partitionBy(*key).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     open_before = pieces.groupBy(*key, "trade_date").agg(F.max("start").alias("_s")).select(
         *key, "trade_date", F.last("_s", ignorenulls=True).over(days_before).alias("open_start"))
     trips = pieces.join(open_before, [*key, "trade_date"]).groupBy(*key, F.coalesce("start", "open_start").alias("start")).agg(
         *[F.sum(c).alias(c) for c in ("bars", "known", "total")]).where("known > 0")
     found = trips.groupBy("leg", "cut").agg(F.count("*").alias("n_trips"), F.sum("bars").alias("n_bars"), F.sum("total").cast("double").alias("total"))
-    grid = ranked.sparkSession.createDataFrame([(leg, cut) for leg in held for cut in range(1, 10)], "leg string, cut int")
+    grid = ranked.sparkSession.createDataFrame([(leg, cut) for leg in ("long", "short") for cut in range(1, 10)], "leg string, cut int")
     return grid.join(found, ["leg", "cut"], "left").select(
         "leg", "cut", F.coalesce("n_trips", F.lit(0)).alias("n_trips"), F.coalesce("n_bars", F.lit(0)).alias("n_bars"),
         (F.col("total") / F.col("n_trips")).alias("mean_return"))

@@ -99,3 +99,15 @@ def test_numbers_of_account_snapshots_keep_their_text(spark):
     got = RS.account_snapshots(responses_of(spark, [(1, "margin", 0, 1, body)]))
     assert {r.key: r.value for r in got.collect()} == {
         "a": "1.50", "b": "1e5", "c": "2.0", "d": "true", "e": None, "F": '{"x":[1,2]}', "g": "-7", "h": '": 5'}
+
+
+def test_rows_are_put_in_order_before_they_are_repeated_per_leg(spark):
+    """Sorting a row for each of up to 18 legs would take that much more memory in a task."""
+    rows = spark.sql("""SELECT 'A' symbol, date'2025-03-03' trade_date, timestamp_seconds(id) open_time, 1 + id % 3 predict_rank,
+        1 + (id + 2) % 3 rank_before, 0.5D forward_return FROM range(6)""")
+    pieces = studies.trip_pieces(rows, 3)
+    plan = pieces._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Window [")
+    # Ranks go 1, 2, 3, 1, 2, 3: a bar of rank 1 enters the short leg at cutoff 4 twice, for one bar each.
+    found = pieces.where("leg = 'short' AND cut = 4").orderBy("start").collect()
+    assert [(r.bars, r.known, float(r.total)) for r in found] == [(1, 1, 0.5), (1, 1, 0.5)]
