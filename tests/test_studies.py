@@ -111,3 +111,20 @@ def test_rows_are_put_in_order_before_they_are_repeated_per_leg(spark):
     # Ranks go 1, 2, 3, 1, 2, 3: a bar of rank 1 enters the short leg at cutoff 4 twice, for one bar each.
     found = pieces.where("leg = 'short' AND cut = 4").orderBy("start").collect()
     assert [(r.bars, r.known, float(r.total)) for r in found] == [(1, 1, 0.5), (1, 1, 0.5)]
+
+
+def test_rank_correlation_moves_rows_once_for_all_features(spark):
+    """Timestamps that lie in several batches give the same values; ties, missing values and NaN included."""
+    from panelrank.operators import evaluation as EV
+    rows = [("train", dt.datetime(2025, 1, 1, k), *r) for k in range(5) for r in (
+        (1.0, 5.0, 0.1), (2.0, 5.0, 0.3), (3.0, float("nan"), 0.2), (None, 6.0, 0.4), (9.0, 1.0, None))]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = EV.rank_correlation(spark.createDataFrame(rows, "split string, open_time timestamp, a double, b double, forward_return double").coalesce(1), ["a", "b"])
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        got = {(r.open_time.hour, r.feature): r["corr"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    # Ranks of b are 1.5, 1.5, 4, 3 beside returns of ranks 1, 3, 2, 4.
+    assert got == pytest.approx({(k, f): v for k in range(5) for f, v in (("a", 0.5), ("b", 1.0 / (4.5 * 5.0) ** 0.5))})
