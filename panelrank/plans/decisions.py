@@ -54,17 +54,22 @@ def newest_known(versions: DataFrame, cycles: DataFrame, keys: Sequence[str] = (
     return best.select("decided_at", "_best.*")
 
 
-def cycle_bars(responses: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Each cycle's bars of its trade day and the one before, up to its time."""
+def cycle_bars(responses: DataFrame, cycles: DataFrame, newest: int) -> DataFrame:
+    """Each cycle's ``newest`` bars per symbol of its trade day, and of the one before, up to its time.
+
+    A response's bars meet its cycles as one array, so that only the bars a cycle needs are repeated for it.
+    """
     trade_day = B.trade_date_of_ts(F.col("decided_at"))
     expires = F.col("trade_date").cast("timestamp") + F.expr("interval 3 days")
     chosen = newest_known(RS.day_candidates(responses).where("trade_date is not null"), cycles, ["interval", "symbol", "trade_date"], expires)
     chosen = chosen.where(F.col("trade_date").between(F.date_sub(trade_day, 1), trade_day))
     values = ["open", "high", "low", "close", "volume"]
-    bars = RS.collect_bars(responses).groupBy("response_id", "open_time").agg(F.max_by(F.struct(*values), "_pos").alias("_bar"))
-    return (chosen.select("decided_at", "response_id", "interval", "symbol", "trade_date").join(bars, "response_id")
-            .where(F.col("open_time") <= F.col("decided_at"))
-            .select("decided_at", "interval", "symbol", "trade_date", "open_time", "_bar.*"))
+    bars = RS.collect_bars(responses).repartition("response_id").groupBy("response_id", "open_time").agg(F.max_by(F.struct(*values), "_pos").alias("_bar"))
+    series = bars.groupBy("response_id").agg(F.array_sort(F.collect_list(F.struct("open_time", "_bar"))).alias("_bars"))
+    past = F.reverse(F.filter("_bars", lambda bar: bar["open_time"] <= F.col("decided_at")))
+    return (chosen.select("decided_at", "response_id", "interval", "symbol", "trade_date").join(series, "response_id")
+            .select("decided_at", "interval", "symbol", "trade_date", F.explode(F.slice(past, 1, newest)).alias("_b"))
+            .select("decided_at", "interval", "symbol", "trade_date", "_b.open_time", "_b._bar.*"))
 
 
 def cycle_signals(bars: DataFrame, universe: DataFrame, model=None) -> DataFrame:
@@ -92,7 +97,9 @@ def decide(responses: DataFrame, cycles: DataFrame, paths: CyclePaths, model=Non
         "response_id", "fetched_at", "landed_at", F.col("_e.symbol").alias("symbol"), RS.num(F.col("_e.last"), RS.DEC).alias("last"))
     listed = listed.where("symbol is not null").groupBy("response_id", "fetched_at", "landed_at", "symbol").agg(F.max("last").alias("last")).checkpoint()
     universe = listed.join(known("ticker"), "response_id").select("decided_at", "symbol").checkpoint()
-    signals = cycle_signals(cycle_bars(responses, cycles).checkpoint(), universe, model).checkpoint()
+    # The features of a cycle's newest bar look back that far.
+    newest = 2 if model is None else max(FE.SMA_LENGTHS)
+    signals = cycle_signals(cycle_bars(responses, cycles, newest).checkpoint(), universe, model).checkpoint()
     held = OR.held_assets(RS.balances_in(RS.usable(responses, "assets")).join(known("assets"), "response_id"), by=CYCLE).checkpoint()
 
     # What a cycle writes goes to a partition of its own, which a replay replaces.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelrank.operators import features as FE
 from panelrank.plans import decisions as D
 from panelrank.plans.cycle import DECISION_COLUMNS, CyclePaths, run_cycle
 from panelrank.sources.tables import read_table
@@ -57,3 +58,18 @@ def test_batches_and_restarts_change_no_decision(spark, landed, tmp_path):
     D.decide(responses, D.ticker_cycles(responses), whole)
     log = spark.read.parquet(paths.decisions)
     assert rows(log) == rows(spark.read.parquet(whole.decisions)) and log.count() == len(times)
+
+
+def test_a_cycle_only_repeats_the_bars_that_its_features_need(spark, landed):
+    """The newest bar of each symbol has the same features as with all bars of both days."""
+    responses, _ = landed
+    cycles, key = D.ticker_cycles(responses), ["decided_at", "interval", "symbol"]
+    few, every = (D.cycle_bars(responses, cycles, newest).checkpoint() for newest in (20, 10**6))
+    assert few.groupBy(*key, "trade_date").count().agg(F.max("count")).first()[0] == 20 and few.count() < every.count()
+
+    def newest_features(bars):
+        newest = FE.series_features(bars, D.CYCLE).groupBy(*key).agg(
+            F.max_by(F.struct("open_time", "close", "volume", "past_return", "sma_dev_5", "sma_dev_20"), "open_time").alias("bar"))
+        return sorted(map(str, newest.collect()))
+
+    assert newest_features(few) == newest_features(every) != []
