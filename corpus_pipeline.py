@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.llm import bpe, mixing, near_duplicates, quality, secret_scan
 from panelrank.llm.common import read
-from panelrank.session import new_work_dir
+from panelrank.session import new_work_dir, work_root
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +32,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to.
+
+    The ids are stored in between, so that a task needs one Python process at a time instead of two.
+    """
+    work_root(spark)
     vocabulary = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    tokens = bpe.encode_documents(docs, vocabulary).select("doc_id", "token_ids").checkpoint()
+    return bpe.decode_documents(tokens, vocabulary)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ import gc
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -290,10 +290,19 @@ class Encoder:
         return Ragged(ids.take(which), many[ends - sizes], many[ends] - many[ends - sizes])
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(vocabulary: tuple[bytes, ...], pattern: str) -> Encoder:
-    """The encoder of this process, with the states that earlier tasks made."""
-    return Encoder(vocabulary, pattern)
+@dataclass
+class SharedEncoder:
+    """Broadcast to the tasks of a job: each process makes the encoder once and keeps the states that its tasks made.
+
+    A process drops it with the broadcast, so that later jobs have its memory.
+    """
+
+    vocabulary: list[bytes]
+    pattern: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.vocabulary, self.pattern)
 
 
 def decode_stream(vocabulary: Ragged, ids: Iterable[np.ndarray]) -> Iterator[str]:
@@ -317,10 +326,10 @@ def encode_documents(docs: DataFrame, vocabulary: list[bytes], pattern: str = SP
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(tuple(vocabulary))
+    shared = spark.sparkContext.broadcast(SharedEncoder(vocabulary, pattern))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value, pattern)
+        encoder = shared.value.encoder
         gc.disable()  # it would walk through all states again and again, and nothing here needs it
         try:
             for whole in batches:

@@ -1,6 +1,7 @@
 """Encoding equals the public library's merges; decoding returns every text."""
 
 import base64
+import gc
 import hashlib
 import os
 
@@ -66,6 +67,18 @@ def test_documents_round_trip(spark):
     assert bpe.encode_documents(docs.limit(0), VOCABULARY).count() == 0
 
 
+def test_later_jobs_have_the_memory_of_the_encoder(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    assert bpe.encode_documents(docs, VOCABULARY).count() == 40
+
+    def encoders(batches):
+        for batch in batches:
+            alive = sum(type(x).__name__ == "Encoder" for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([alive] * batch.num_rows, pa.int64())], names=["alive"])
+
+    assert {r.alive for r in docs.repartition(16).mapInArrow(encoders, "alive long").collect()} == {0}
+
+
 def test_digests(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
