@@ -57,14 +57,15 @@ def newest_known(versions: DataFrame, cycles: DataFrame, keys: Sequence[str] = (
 def cycle_bars(responses: DataFrame, cycles: DataFrame, newest: int) -> DataFrame:
     """Each cycle's ``newest`` bars per symbol of its trade day, and of the one before, up to its time.
 
-    A response's bars meet its cycles as one array, so that only the bars a cycle needs are repeated for it.
+    A cycle comes after the fetch of its responses, so of each only the newest bars at that time and later ones are moved.
+    They meet its cycles as one array, so that only the bars a cycle needs are repeated for it.
     """
     trade_day = B.trade_date_of_ts(F.col("decided_at"))
     expires = F.col("trade_date").cast("timestamp") + F.expr("interval 3 days")
     chosen = newest_known(RS.day_candidates(responses).where("trade_date is not null"), cycles, ["interval", "symbol", "trade_date"], expires)
     chosen = chosen.where(F.col("trade_date").between(F.date_sub(trade_day, 1), trade_day))
     values = ["open", "high", "low", "close", "volume"]
-    bars = RS.collect_bars(responses).repartition("response_id").groupBy("response_id", "open_time").agg(F.max_by(F.struct(*values), "_pos").alias("_bar"))
+    bars = RS.collect_bars(responses, newest=newest).repartition("response_id").groupBy("response_id", "open_time").agg(F.max_by(F.struct(*values), "_pos").alias("_bar"))
     series = bars.groupBy("response_id").agg(F.array_sort(F.collect_list(F.struct("open_time", "_bar"))).alias("_bars"))
     past = F.reverse(F.filter("_bars", lambda bar: bar["open_time"] <= F.col("decided_at")))
     return (chosen.select("decided_at", "response_id", "interval", "symbol", "trade_date").join(series, "response_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelrank.operators import features as FE
 from panelrank.plans import decisions as D
 from panelrank.plans.cycle import DECISION_COLUMNS, CyclePaths, run_cycle
+from panelrank.sources import responses as RS
 from panelrank.sources.tables import read_table
 from panelrank.streaming import jobs as SJ
 
@@ -73,3 +74,17 @@ def test_a_cycle_only_repeats_the_bars_that_its_features_need(spark, landed):
         return sorted(map(str, newest.collect()))
 
     assert newest_features(few) == newest_features(every) != []
+
+
+def test_only_bars_that_a_later_cycle_can_need_are_moved(spark):
+    # A made-up response fetched at minute 17, with a repeated bar, one without a time and two that start after the fetch.
+    bar = lambda minute, close: f'{{"openTime":"{minute * 60_000}","close":"{close}"}}'
+    data = ",".join([bar(0, 1), bar(5, 2), bar(15, 3), bar(10, 4), bar(15, 5), bar(20, 6), "null", bar(25, 7)])
+    row = (1, "klines", "A", "5min", f'{{"status":0,"data":[{data}]}}')
+    responses = spark.createDataFrame([row], "response_id long, kind string, symbol string, interval string, body string").selectExpr(
+        "*", "date'1970-01-01' trade_date", "timestamp_seconds(17 * 60) fetched_at")
+    closes = lambda newest: [r.close for r in RS.collect_bars(responses, newest=newest).orderBy("_pos").collect()]
+    assert closes(1) == [3, 5, 6, 7]
+    assert closes(2) == [3, 4, 5, 6, 7]
+    assert closes(4) == [1, 2, 3, 4, 5, 6, 7]
+    assert closes(9) == [1, 2, 3, 4, 5, 6, None, 7] and len(closes(None)) == 8
